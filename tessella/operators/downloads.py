@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import clean_url
+from ..session import ship_package
 
 FETCH_FIELDS = [
     T.StructField("ok", T.BooleanType()),
@@ -51,6 +52,7 @@ def fetch_one(url: str | None, timeout: float, max_bytes: int) -> tuple:
 def fetch_urls(df: DataFrame, url_col: str = "url", timeout: float = 30.0, threads: int = 8,
                max_bytes: int = 50 * 1024 * 1024) -> DataFrame:
     """Add ok, http_code, content_type, n_bytes, error and content by downloading ``url_col``."""
+    ship_package(df.sparkSession)
     schema = T.StructType(list(df.schema.fields) + FETCH_FIELDS)
     cols = df.columns
     src = df.withColumn(url_col, clean_url(url_col))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import images as IMG
+from ..session import ship_package
 
 STORE_PATH_RE = r"^(.*)[/\\]([^/\\]+)[/\\]([^/\\]+)[/\\]([^/\\]+)$"
 IMAGE_NAME_RE = r"^([0-9a-f]{16})\.jpg$"
@@ -23,6 +24,7 @@ IMAGE_BATCH_ROWS = 256
 
 def limit_arrow_batches(spark: SparkSession, rows: int = IMAGE_BATCH_ROWS) -> None:
     """Cap rows per Arrow batch so batches of image bytes stay small."""
+    ship_package(spark)
     current = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", "10000"))
     if current > rows:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
@@ -87,6 +89,7 @@ def inspect_content(content: pd.Series) -> pd.DataFrame:
 
 def validate_images(files: DataFrame) -> DataFrame:
     """Every file: ok, height, width, channels (null unless ok), reason (null when ok)."""
+    ship_package(files.sparkSession)
     v = inspect_content(F.col("content"))
     return files.select("path", v.alias("__v")).select("path", "__v.*")
 
@@ -100,6 +103,7 @@ RESIZED_TYPE = T.StructType([
 
 
 def _resize_udf(height: int, width: int, as_png: bool = False, as_floats: bool = False):
+    ship_package()
     if as_floats:
         rtype = T.StructType([T.StructField("features", T.ArrayType(T.FloatType())),
                               T.StructField("reason", T.StringType())])

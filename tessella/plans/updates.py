@@ -238,12 +238,12 @@ def round_progress_job(spark: SparkSession, data_dir: str) -> DataFrame:
     attempts = (M.deliveries_once(updates).groupBy("run_id", "round", "shard")
                 .agg(F.count_distinct("attempt").alias("__na")))
     trainable = weights.filter(F.col("trainable")).select("tensor", "chunk").distinct()
-    n_trainable = trainable.agg(F.count(F.lit(1)).alias("__nt"))
+    n_trainable = trainable.count()
     sent = (results.join(trainable, ["tensor", "chunk"], "left_semi")
             .groupBy("run_id", "round", "shard").agg(F.count_distinct("tensor", "chunk").alias("__ns")))
     per_shard = (shard.join(attempts, ["run_id", "round", "shard"])
-                 .join(sent, ["run_id", "round", "shard"], "left").crossJoin(F.broadcast(n_trainable))
-                 .withColumn("__missing", F.when(F.col("trained"), F.col("__nt") - F.coalesce("__ns", F.lit(0)))
+                 .join(sent, ["run_id", "round", "shard"], "left")
+                 .withColumn("__missing", F.when(F.col("trained"), F.lit(n_trainable) - F.coalesce("__ns", F.lit(0)))
                              .otherwise(0)))
     rows = updates.groupBy("run_id", "round").agg(
         (F.count(F.lit(1)) - F.count_distinct("update_id")).alias("repeated_rows"))

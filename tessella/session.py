@@ -21,6 +21,7 @@ TESSELLA_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -95,3 +96,30 @@ def is_local_fs(path: str) -> bool:
 def ensure_dir(path: str) -> None:
     if is_local_fs(path):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+_SHIPPED_FLAG = "spark.tessella.pyfilesShipped"
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Make ``tessella`` importable in Python workers (once per session) via ``addPyFile``.
+
+    The package is zipped on the driver and distributed by Spark with the job, so
+    executors need no installation and any working directory works.
+    """
+    import zipfile
+
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None or spark.conf.get(_SHIPPED_FLAG, "false") == "true":
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    fd, zip_path = tempfile.mkstemp(prefix="tessella-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(root, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(zip_path)
+    spark.conf.set(_SHIPPED_FLAG, "true")
