@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from ..functions.columns import (DEFAULT_SEED, clean_url, duck_seeded_hash, duck_uniform_int,
                                  trimmed, url_host)
 from ..operators import curation as C
+from ..session import work_path
+from ..sources.index import read_index
+from ..sources.sinks import write_table
 from ..sources.tables import read_table
 
 MIN_COUNT = 50
@@ -285,3 +288,23 @@ CLASS_SIZE_HISTOGRAM_SQL = (
     "when n <= 29 then '10-29' when n <= 49 then '30-49' when n <= 99 then '50-99' "
     "when n <= 999 then '100-999' else '1000+' end as band, count(*) as classes, "
     "cast(sum(n) as bigint) as images, max(n) as largest from sizes group by 1")
+
+
+# --- ingest_image_index ------------------------------------------------------------------------
+def ingest_image_index(index: DataFrame, out_dir: str) -> DataFrame:
+    """Write the clean index partitioned by landmark_id and the quarantined rows with their reason.
+
+    Both outputs are replaced on a rerun; feeding the output back in as input writes
+    the same rows, since cleaning is idempotent.
+    """
+    write_table(C.quarantine_index(index), f"{out_dir}/quarantine")
+    return write_table(C.clean_index(index), f"{out_dir}/index", partition_by=["landmark_id"])
+
+
+def ingest_image_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the raw index with its declared schema, quarantine rows without a class or id, store the rest."""
+    index = read_index(spark, f"{data_dir.rstrip('/')}/image_index.parquet", fmt="parquet")
+    return ingest_image_index(index, work_path(spark, "ingest_image_index"))
+
+
+INGEST_IMAGE_INDEX_SQL = f"with {CLEAN_INDEX_CTE} select landmark_id, id, url from clean"

@@ -348,3 +348,57 @@ def sharding_study_job(spark: SparkSession, data_dir: str, rounds: int = 20) ->
     schema = ("sharding string, weighting string, n bigint, trained_shards int, final_loss double, "
               "final_accuracy double")
     return spark.createDataFrame(rows, schema)
+
+
+# --- extract_pretrained_features -------------------------------------------------------------------------
+def image_feature_udf(model_bc, onnx_path: str | None = None, size: int = 224, grid: int = 4):
+    """Features of decoded images: an ONNX model's output when given, else the built-in extractor.
+
+    The built-in extractor resizes to ``size`` x ``size`` RGB, average-pools each channel
+    over a ``grid`` x ``grid`` layout of equal cells (a strided convolution with a fixed
+    averaging kernel) and applies the model's frozen dense extractor to the pooled values.
+    """
+    import numpy as np
+    import pandas as pd
+
+    from ..functions import images as IMG
+
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def extract(content: pd.Series) -> pd.Series:
+        batch, keep = [], []
+        for c in content:
+            d = IMG.inspect_image(c, want_pixels=True)
+            if not d.ok or d.pixels is None:
+                keep.append(False)
+                continue
+            keep.append(True)
+            batch.append(IMG.resize_nearest(IMG.to_rgb(d.pixels), size, size).astype(np.float32))
+        out = [None] * len(keep)
+        if batch:
+            x = np.stack(batch)
+            if onnx_path:
+                import onnxruntime as ort
+                sess = ort.InferenceSession(onnx_path, providers=["CPUExecutionProvider"])
+                feats = sess.run(None, {sess.get_inputs()[0].name: x})[0].reshape(len(batch), -1)
+            else:
+                cell = size // grid
+                pooled = x[:, :cell * grid, :cell * grid].reshape(len(batch), grid, cell, grid, cell, 3).mean(axis=(2, 4))
+                feats = L.extract(model_bc.value.frozen, pooled.reshape(len(batch), -1) / SC.PIXEL_SCALE)
+            it = iter(feats.astype(np.float64))
+            out = [next(it).tolist() if k else None for k in keep]
+        return pd.Series(out, dtype=object)
+
+    return extract
+
+
+def extract_pretrained_features_job(spark: SparkSession, data_dir: str, onnx_path: str | None = None) -> DataFrame:
+    """Every decodable stored image, resized to 224 x 224, through a frozen extractor; written by split."""
+    from ..operators import store as S
+
+    S.limit_arrow_batches(spark, 64)
+    files = S.parse_store(read_table(spark, data_dir, "image_files")).filter(F.col("is_image"))
+    bc = SC.broadcast_model(spark, SC.load_model(read_table(spark, data_dir, "model_weights")))
+    feats = files.select(F.col("root").alias("split"), "landmark_id", "id", "path",
+                         image_feature_udf(bc, onnx_path)(F.col("content")).alias("features"))
+    out = work_path(spark, "extract_pretrained_features", _run_key(data_dir, onnx_path))
+    return write_table(feats.filter(F.col("features").isNotNull()), out, partition_by=["split"])

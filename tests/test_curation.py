@@ -6,6 +6,7 @@ from conftest import assert_same_as_sql, sf_dir
 from tessella.plans import curation as P
 
 CASES = [
+    (P.ingest_image_index_job, P.INGEST_IMAGE_INDEX_SQL),
     (P.class_counts_job, P.CLASS_COUNTS_SQL),
     (P.eligible_classes_job, P.ELIGIBLE_CLASSES_SQL),
     (P.sample_classes_job, P.SAMPLE_CLASSES_SQL),
@@ -27,3 +28,21 @@ CASES = [
 def test_matches_sql(spark, duck, job, sql, sf):
     d = sf_dir(sf)
     assert_same_as_sql(job(spark, d), duck, sql, d)
+
+
+def test_ingest_reads_csv_and_is_idempotent(spark, tmp_path):
+    """A CSV index round-trips; re-ingesting the output gives the same rows."""
+    from tessella.sources.index import read_index
+    rows = [("a1", " http://x.example/1.jpg ", 7), ("a1", "http://x.example/0.jpg", 7), ("b2", "", 7),
+            ("c3", "http://y.example/c.jpg", None), ("a1", "http://x.example/1.jpg", 8)]
+    src = spark.createDataFrame(rows, "id string, url string, landmark_id bigint")
+    src.write.option("header", True).csv(str(tmp_path / "csv"))
+    index = read_index(spark, str(tmp_path / "csv"), "csv")
+    out = P.ingest_image_index(index, str(tmp_path / "out1"))
+    got = sorted(tuple(r) for r in out.select("landmark_id", "id", "url").collect())
+    assert got == [(7, "a1", "http://x.example/0.jpg"), (7, "b2", None), (8, "a1", "http://x.example/1.jpg")]
+    quarantined = spark.read.parquet(str(tmp_path / "out1" / "quarantine")).collect()
+    assert [(r["id"], r["reason"]) for r in quarantined] == [("c3", "no_class")]
+    again = P.ingest_image_index(out.select("id", "url", "landmark_id").unionByName(index),
+                                 str(tmp_path / "out2"))
+    assert sorted(tuple(r) for r in again.select("landmark_id", "id", "url").collect()) == got
