@@ -402,3 +402,66 @@ def extract_pretrained_features_job(spark: SparkSession, data_dir: str, onnx_pat
                          image_feature_udf(bc, onnx_path)(F.col("content")).alias("features"))
     out = work_path(spark, "extract_pretrained_features", _run_key(data_dir, onnx_path))
     return write_table(feats.filter(F.col("features").isNotNull()), out, partition_by=["split"])
+
+
+# --- SQL (DuckDB) restating the scoring jobs ----------------------------------------------------------
+def _flat(tensor: str) -> str:
+    return f"(select flatten(list(values order by chunk)) from model_weights where tensor = '{tensor}')"
+
+
+MODEL_CTE = (
+    "mw as (select "
+    f"list_transform({_flat('extractor/kernel')}, lambda v: cast(v as double)) as ke, "
+    f"list_transform({_flat('extractor/bias')}, lambda v: cast(v as double)) as be, "
+    f"list_transform({_flat('dense_1/kernel')}, lambda v: cast(v as double)) as k1, "
+    f"list_transform({_flat('dense_1/bias')}, lambda v: cast(v as double)) as b1, "
+    f"list_transform({_flat('dense_2/kernel')}, lambda v: cast(v as double)) as k2, "
+    f"list_transform({_flat('dense_2/bias')}, lambda v: cast(v as double)) as b2), "
+    "mt as (select ke, be, b1, b2, "
+    "list_transform(range(48), lambda j: list_transform(range(48), lambda i: ke[i * 48 + j + 1])) as kte, "
+    "list_transform(range(128), lambda j: list_transform(range(48), lambda i: k1[i * 128 + j + 1])) as kt1, "
+    "list_transform(range(1066), lambda j: list_transform(range(128), lambda i: k2[i * 1066 + j + 1])) as kt2 "
+    "from mw)")
+# relu(x K_e + b_e) with x = values / 255
+FEATURES_SQL = ("list_transform(range(48), lambda j: greatest(0.0, list_dot_product("
+                "list_transform(features, lambda v: cast(v as double) / 255.0), kte[j + 1]) + be[j + 1]))")
+
+
+TEST_ONLY = "where split = 'test'"
+
+
+def _scored_cte(split_filter: str) -> str:
+    from .examples import VALID_CTE
+    return (
+        f"{VALID_CTE}, {MODEL_CTE}, "
+        f"h as (select source, row_idx, split, label, {FEATURES_SQL} as h from valid, mt {split_filter}), "
+        "g as (select source, row_idx, split, label, list_transform(range(128), lambda j: "
+        "greatest(0.0, list_dot_product(h, kt1[j + 1]) + b1[j + 1])) as g from h, mt), "
+        "z as (select source, row_idx, split, label, list_transform(range(1066), lambda j: "
+        "list_dot_product(g, kt2[j + 1]) + b2[j + 1]) as z from g, mt), "
+        "p as (select source, row_idx, split, label, list_transform(z, lambda v: exp(v - list_max(z))) as e "
+        "from z), "
+        "probs as (select source, row_idx, split, label, list_transform(e, lambda v: v / list_sum(e)) as probs "
+        "from p), "
+        "scored as (select *, cast(list_position(probs, list_max(probs)) - 1 as integer) as predicted, "
+        "-ln(probs[label + 1]) as loss from probs)")
+
+
+FEATURIZE_SQL = (f"with {_scored_cte('')} select source, row_idx, split, label, h as features from h")
+PREDICT_SQL = f"with {_scored_cte(TEST_ONLY)} select source, row_idx, probs from probs"
+PREDICT_CLASSES_SQL = (f"with {_scored_cte(TEST_ONLY)} "
+                       "select source, row_idx, label, predicted, predicted = label as correct from scored")
+TOP_K_PREDICTIONS_SQL = (
+    f"with {_scored_cte(TEST_ONLY)}, "
+    "s as (select source, row_idx, label, list_slice(list_sort(list_transform(range(1066), "
+    "lambda j: {'np': -probs[j + 1], 'c': cast(j as integer)})), 1, 5) as top from probs) "
+    "select source, row_idx, list_transform(top, lambda t: t.c) as classes, "
+    "list_transform(top, lambda t: -t.np) as probs, list_contains(list_transform(top, lambda t: t.c), label) "
+    "as hit from s")
+EVALUATE_MODEL_SQL = (f"with {_scored_cte(TEST_ONLY)} "
+                      "select count(*) as n, avg(loss) as loss, avg(case when predicted = label then 1.0 else 0.0 end) "
+                      "as accuracy from scored")
+PER_CLASS_ACCURACY_SQL = (f"with {_scored_cte(TEST_ONLY)} "
+                          "select label, count(*) as n, count(*) filter (where predicted = label) as correct, "
+                          "cast(count(*) filter (where predicted = label) as double) / count(*) as accuracy "
+                          "from scored group by label")

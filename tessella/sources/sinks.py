@@ -14,9 +14,13 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
     Reading the written files back cuts the lineage: later steps start from storage,
     and a lost executor recomputes nothing before this point.
     """
+    spark = df.sparkSession
+    if partition_by:
+        # one writer per partition value, with adaptive execution splitting a hot value
+        # over several tasks instead of one task per value or a file per task per value
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    spark = df.sparkSession
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
