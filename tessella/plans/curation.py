@@ -298,7 +298,7 @@ def ingest_image_index(index: DataFrame, out_dir: str) -> DataFrame:
     the same rows, since cleaning is idempotent.
     """
     write_table(C.quarantine_index(index), f"{out_dir}/quarantine")
-    return write_table(C.clean_index(index), f"{out_dir}/index", partition_by=["landmark_id"])
+    return write_table(C.clean_index(index), f"{out_dir}/index", partition_by=["landmark_id"], read_back=False)
 
 
 def ingest_image_index_job(spark: SparkSession, data_dir: str) -> DataFrame:

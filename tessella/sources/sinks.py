@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
-                mode: str = "overwrite") -> DataFrame:
+                mode: str = "overwrite", read_back: bool = True) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the written table, read back.
 
     Reading the written files back cuts the lineage: later steps start from storage,
-    and a lost executor recomputes nothing before this point.
+    and a lost executor recomputes nothing before this point.  For layouts with one
+    folder per value of a high-cardinality column (a folder per class), listing and
+    opening every small file costs more than recomputing; ``read_back=False`` then
+    returns ``df`` itself.
     """
     spark = df.sparkSession
     if partition_by:
@@ -23,4 +26,6 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    if not read_back:
+        return df
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same_as_sql, sf_dir
+from support import assert_same_as_sql, sf_dir
 from tessella.plans import curation as P
 
 CASES = [

@@ -3,9 +3,8 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
-from conftest import assert_same_as_sql, sf_dir
+from support import assert_same_as_sql, sf_dir
 from tessella.plans import modeling as MP
 
 CASES = [

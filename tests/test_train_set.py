@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_as_sql, sf_dir
+from support import assert_same_as_sql, sf_dir
 from tessella.plans import store as SP
 from tessella.plans import train_set as TP
 
@@ -25,7 +25,7 @@ def test_waves_match_closed_form(spark, duck):
     """kept = min(quota, usable candidates); tried = position of the quota-th usable, else all."""
     d = sf_dir("sf0.01")
     got = {r["landmark_id"]: r for r in TP.backfill_in_waves_job(spark, d).collect()}
-    from conftest import duck_views
+    from support import duck_views
     from tessella.plans.curation import CLEAN_INDEX_CTE, ELIGIBLE_CTE
     from tessella.plans.fetching import DEDUPED_LOG_CTE, LATEST_CTE, USABLE_CTE
     duck_views(duck, d)

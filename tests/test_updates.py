@@ -1,9 +1,8 @@
 """Update-log and merge jobs against SQL; merge arithmetic on the worked three-shard example."""
 
 import pytest
-from pyspark.sql import functions as F
 
-from conftest import assert_same_as_sql, sf_dir
+from support import assert_same_as_sql, sf_dir
 from tessella.operators import merge as M
 from tessella.plans import updates as UP
 
@@ -100,4 +99,3 @@ def test_merge_round_without_trained_shards_fails(spark):
                                   "chunk int, values array<float>")
     with pytest.raises(ValueError):
         UP.merge_round(model, upd, "run", 0)
-    assert F is not None
