@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import images as IMG
-from ..session import ship_package
+from ..session import bound_arrow_batches, ship_package
 
 STORE_PATH_RE = r"^(.*)[/\\]([^/\\]+)[/\\]([^/\\]+)[/\\]([^/\\]+)$"
 IMAGE_NAME_RE = r"^([0-9a-f]{16})\.jpg$"
@@ -23,11 +23,9 @@ IMAGE_BATCH_ROWS = 256
 
 
 def limit_arrow_batches(spark: SparkSession, rows: int = IMAGE_BATCH_ROWS) -> None:
-    """Cap rows per Arrow batch so batches of image bytes stay small."""
+    """Bound Arrow batches (bytes and rows) so batches of image bytes stay small."""
     ship_package(spark)
-    current = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", "10000"))
-    if current > rows:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+    bound_arrow_batches(spark, max_rows=rows)
 
 
 def parse_store(files: DataFrame) -> DataFrame:

@@ -256,3 +256,25 @@ SHARD_LABEL_SKEW_SQL = (
     "c as (select mode, shard, label, count(*) as c from s group by 1, 2, 3) "
     "select mode, shard, sum(c) as n, cast(count(*) as integer) as labels, "
     "cast(max(c) as double) / sum(c) as top_share from c group by 1, 2")
+
+
+# --- tensor_files_roundtrip ---------------------------------------------------------------------------
+def tensor_files_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each x file's [4, 4, 3] rows as a dense ``.npy`` and read the files back.
+
+    Output: file, row_idx (position in the written file), values, shape - the rows as
+    the tensor-file reader sees them, which must equal the rows that were written.
+    """
+    from ..sources.tensors import read_tensor_files, write_tensor_files
+
+    x = E.x_rows(read_table(spark, data_dir, "feature_rows"))
+    dense = x.filter(E.good_shape(F.col("shape"), F.col("values")))
+    out = work_path(spark, "tensor_files_roundtrip", "files")
+    write_tensor_files(dense.select("file", "row_idx", "values", "shape"), out).collect()
+    return read_tensor_files(spark, out)
+
+
+TENSOR_FILES_ROUNDTRIP_SQL = (
+    f"select file, row_number() over (partition by file order by row_idx) - 1 as row_idx, values, shape "
+    f"from (select * from feature_rows where regexp_extract(file, {_RE}, 1) = 'x' "
+    "qualify row_number() over (partition by file, row_idx) = 1) where shape = [4, 4, 3] and len(values) = 48")

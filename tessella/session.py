@@ -22,6 +22,7 @@ TESSELLA_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
 }
 
 
@@ -98,6 +99,26 @@ def ensure_dir(path: str) -> None:
         os.makedirs(local_path(path), exist_ok=True)
 
 
+ARROW_BATCH_BYTES = 64 * 1024 * 1024
+
+
+def bound_arrow_batches(spark: SparkSession, max_bytes: int = ARROW_BATCH_BYTES,
+                        max_rows: int | None = None) -> None:
+    """Bound the Arrow batches handed to Python tasks (bytes, and optionally rows).
+
+    Jobs that carry file contents (images, tensor files) would otherwise build batches
+    of up to 10,000 rows of arbitrary size.  Only lowers existing limits.
+    """
+    key_bytes = "spark.sql.execution.arrow.maxBytesPerBatch"
+    current = int(spark.conf.get(key_bytes, str(2 ** 31 - 1)))
+    if current > max_bytes:
+        spark.conf.set(key_bytes, str(max_bytes))
+    if max_rows is not None:
+        key_rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+        if int(spark.conf.get(key_rows, "10000")) > max_rows:
+            spark.conf.set(key_rows, str(max_rows))
+
+
 _SHIPPED_FLAG = "spark.tessella.pyfilesShipped"
 
 
