@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.columns import clean_url, is_image_type, is_ok, status_norm, url_host
+from ..functions.columns import clean_url, is_image_type, is_ok, status_norm, url_host, utc_date
 from ..operators import curation as C
 from ..sources.tables import FETCH_LOG_SCHEMA
 from .common import file_stream, latest_versions, run_to_end, write_version
@@ -31,7 +31,7 @@ def ingest_fetch_log(spark: SparkSession, source: str, out: str, checkpoint: str
     clean = (stream.withWatermark("logged_at", DEDUPE_DELAY)
              .dropDuplicatesWithinWatermark(["attempt_id"])
              .withColumn("status", status_norm("status"))
-             .withColumn("day", F.to_date("attempted_at")))
+             .withColumn("day", utc_date("attempted_at")))
     run_to_end(clean.writeStream.format("parquet").partitionBy("day").outputMode("append"), checkpoint, out)
     return spark.read.schema(INGESTED_SCHEMA).parquet(out).select(*[f.name for f in INGESTED_SCHEMA.fields])
 

@@ -1,4 +1,4 @@
-"""Train and test set builders: SQL statements of the result, and the laws of the contracts."""
+"""Train and test set builders: SQL statements of the result, and the rules the results obey."""
 
 import pytest
 from pyspark.sql import functions as F
