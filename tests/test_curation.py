@@ -20,6 +20,7 @@ CASES = [
     (P.index_quality_report_job, P.INDEX_QUALITY_REPORT_SQL),
     (P.url_hygiene_by_host_job, P.URL_HYGIENE_BY_HOST_SQL),
     (P.class_size_histogram_job, P.CLASS_SIZE_HISTOGRAM_SQL),
+    (P.shared_urls_job, P.SHARED_URLS_SQL),
 ]
 
 
