@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import hashlib
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,7 +25,7 @@ from ..operators import merge as M
 from ..operators import scoring as SC
 from ..operators import sharding as SH
 from ..operators import training as TR
-from ..session import work_path
+from ..session import code_fingerprint, work_path
 from ..sources.checkpoint import save_model, training_config
 from ..sources.sinks import write_table
 from ..sources.tables import read_table
@@ -33,7 +35,8 @@ WEIGHTINGS = {"mean": None, "acc": (1, 0), "size": (0, 1), "both": (1, 1)}
 
 
 def _run_key(data_dir: str, *params) -> str:
-    return hashlib.md5(repr((data_dir, params)).encode()).hexdigest()[:12]
+    """Names a run by its input, parameters and code version; a stopped run resumes under it."""
+    return hashlib.md5(repr((data_dir, params, code_fingerprint())).encode()).hexdigest()[:12]
 
 
 def _tables(spark: SparkSession, data_dir: str):
@@ -249,7 +252,7 @@ def fit_additive_epochs(train: DataFrame, sizes: DataFrame, weights: DataFrame,
                           f"{out_dir}/passes/epoch={e}")
         states = TR.collect_states(res)
         merged = M.merge_sum(TR.shard_results(res, sizes, "run", e))
-        table, model = TR.next_model(table, merged, f"{out_dir}/model/epoch={e}")
+        table, model = TR.next_model(table, merged)
     return table
 
 
@@ -283,7 +286,7 @@ def fit_additive_batches(train: DataFrame, sizes: DataFrame, weights: DataFrame,
                           f"{out_dir}/steps/step={t}")
         states.update(TR.collect_states(res))
         merged = M.merge_sum(TR.shard_results(res, sizes, "run", t))
-        table, model = TR.next_model(table, merged, f"{out_dir}/model/step={t}")
+        table, model = TR.next_model(table, merged)
     return table
 
 
@@ -299,29 +302,37 @@ def federated_training_async_batch_job(spark: SparkSession, data_dir: str) -> Da
 # --- centralized training ------------------------------------------------------------------------------------
 def fit_centralized(train: DataFrame, test: DataFrame, weights: DataFrame, out_dir: str, epochs: int = 50,
                     cfg: TR.LocalTraining = TR.LocalTraining(256), seed: int = DEFAULT_SEED) -> DataFrame:
-    """One learner over all train rows, one optimizer state kept through all epochs, scored each epoch."""
+    """One learner over all train rows, one optimizer state kept through all epochs, scored each epoch.
+
+    With a single learner the merge is the identity, so the next weights are the ones the
+    learner returns with its state; each epoch's pass output (state included) is written,
+    which is also what a stopped run resumes from.
+    """
     spark = train.sparkSession
     data = train.withColumn("shard", F.lit(0))
-    sizes = data.groupBy("shard").agg(F.count(F.lit(1)).alias("size"))
     hist = f"{out_dir}/history"
     start = _resume_point(spark, hist, "epoch")
-    table = weights if start == 0 else spark.read.parquet(f"{out_dir}/model/epoch={start}")
-    model = SC.load_model(table)
-    states = {}
+    model = SC.load_model(weights)
+    states: dict = {}
     if start > 0:
         prev = TR.read_if_exists(spark, f"{out_dir}/passes/epoch={start}")
-        states = TR.collect_states(prev) if prev is not None else {}
+        if prev is None:
+            start = 0
+        else:
+            states = TR.collect_states(prev)
+            model = TR.model_with_head(model, TR.learner_params(states))
     for e in range(start + 1, epochs + 1):
         res = write_table(TR.local_pass(data, model, cfg, 1, [TR.shuffled_order(seed, "central", e)],
                                         states=states, keep_state=True), f"{out_dir}/passes/epoch={e}")
         states = TR.collect_states(res)
-        merged = M.merge_sum(TR.shard_results(res, sizes, "run", e))
-        table, model = TR.next_model(table, merged, f"{out_dir}/model/epoch={e}")
+        if states:
+            model = TR.model_with_head(model, TR.learner_params(states))
         metrics = TR.evaluate_features(test, model)
         _history_row(spark, f"{hist}/epoch={e}", {
             "n": (T.LongType(), metrics["n"]), "loss": (T.DoubleType(), metrics["loss"]),
             "accuracy": (T.DoubleType(), metrics["accuracy"])})
-    save_model(table, training_config("synchronous", "epoch", 1, cfg.batch_size), f"{out_dir}/final")
+    save_model(TR.model_table(spark, model), training_config("synchronous", "epoch", 1, cfg.batch_size),
+               f"{out_dir}/final")
     return spark.read.parquet(hist).select(F.col("epoch").cast("int"), "n", "loss", "accuracy")
 
 
@@ -358,9 +369,6 @@ def image_feature_udf(model_bc, onnx_path: str | None = None, size: int = 224, g
     over a ``grid`` x ``grid`` layout of equal cells (a strided convolution with a fixed
     averaging kernel) and applies the model's frozen dense extractor to the pooled values.
     """
-    import numpy as np
-    import pandas as pd
-
     from ..functions import images as IMG
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))

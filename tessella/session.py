@@ -70,6 +70,25 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+_CODE_FINGERPRINT: list[str] = []
+
+
+def code_fingerprint() -> str:
+    """A short hash of the package's source, so resumable runs never mix outputs of two versions."""
+    import hashlib
+
+    if not _CODE_FINGERPRINT:
+        pkg_dir = os.path.dirname(os.path.abspath(__file__))
+        digest = hashlib.sha256()
+        for root, _, files in sorted(os.walk(pkg_dir)):
+            for f in sorted(files):
+                if f.endswith(".py"):
+                    with open(os.path.join(root, f), "rb") as fh:
+                        digest.update(f.encode() + fh.read())
+        _CODE_FINGERPRINT.append(digest.hexdigest()[:10])
+    return _CODE_FINGERPRINT[0]
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared work folder, e.g. ``work_path(spark, "ingest", "index")``."""
     root = checkpoint_root(spark)

@@ -1,9 +1,11 @@
 """Ingesting index files as they land into the clean, class-partitioned index.
 
-Each micro-batch quarantines rows without a class or id, reduces its rows to one
-per (landmark_id, id) with the smallest trimmed URL, and appends only the pairs that
-are new or carry a smaller URL than the table holds.  Readers take the smallest URL
-per pair, so replayed batches and pairs seen again change nothing.
+Two queries share the landing folder.  One appends rows without a class or id to the
+quarantine.  The other keeps, per (landmark_id, id), the smallest trimmed URL in the
+streaming state store and, each micro-batch, appends the pairs it touched to the index
+table (partitioned by landmark_id).  Readers take the smallest URL per pair, so a pair
+seen again, or a micro-batch replayed after a failure, adds no row.  No micro-batch
+reads the table it writes.
 """
 
 from __future__ import annotations
@@ -11,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import clean_url
 from ..operators import curation as C
 from ..sources.tables import INDEX_SCHEMA
-from .common import file_stream, run_to_end, write_version
+from .common import file_stream, run_to_end
 
 PAIR_SCHEMA = "landmark_id bigint, id string, url string"
 
@@ -30,24 +33,14 @@ def read_clean_index(spark: SparkSession, table: str) -> DataFrame:
 def stream_index_ingest(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
     """Merge newly landed index rows into ``<out>/index``; bad rows go to ``<out>/quarantine``."""
     table = f"{out}/index"
-    quarantine = f"{out}/quarantine"
+    raw = file_stream(spark, source, INDEX_SCHEMA)
+    run_to_end(C.quarantine_index(raw).writeStream.format("parquet").outputMode("append"),
+               f"{checkpoint}/quarantine", f"{out}/quarantine")
+    pairs = (raw.filter(F.col("landmark_id").isNotNull() & F.col("id").isNotNull())
+             .groupBy("landmark_id", "id").agg(F.min(clean_url("url")).alias("url")))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        write_version(C.quarantine_index(batch), quarantine, batch_id)
-        pairs = C.clean_index(batch)
-        current = read_clean_index(spark, table).join(pairs.select("landmark_id").distinct(), "landmark_id",
-                                                      "left_semi")
-        known = current.withColumnRenamed("url", "__known")
-        fresh = _new_or_better(pairs, known)
-        fresh.write.mode("append").partitionBy("landmark_id").parquet(table)
-
-    run_to_end(file_stream(spark, source, INDEX_SCHEMA).writeStream.foreachBatch(merge), checkpoint)
-    return read_clean_index(spark, table)
-
+        batch.hint("rebalance", "landmark_id").write.mode("append").partitionBy("landmark_id").parquet(table)
 
-def _new_or_better(pairs: DataFrame, known: DataFrame) -> DataFrame:
-    """Pairs the table lacks, or whose URL is smaller than (or fills a null of) the stored one."""
-    joined = pairs.join(known.withColumn("__seen", F.lit(True)), ["landmark_id", "id"], "left")
-    better = (F.col("__seen").isNull()
-              | (F.col("url").isNotNull() & (F.col("__known").isNull() | (F.col("url") < F.col("__known")))))
-    return joined.filter(better).select("landmark_id", "id", "url")
+    run_to_end(pairs.writeStream.outputMode("update").foreachBatch(merge), f"{checkpoint}/index")
+    return read_clean_index(spark, table)
