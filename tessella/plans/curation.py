@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import (DEFAULT_SEED, clean_url, duck_seeded_hash, duck_uniform_int,
                                  trimmed, url_host)
 from ..operators import curation as C
-from ..session import work_path
+from ..session import job_path
 from ..sources.index import read_index
 from ..sources.sinks import write_table
 from ..sources.tables import read_table
@@ -304,7 +304,7 @@ def ingest_image_index(index: DataFrame, out_dir: str) -> DataFrame:
 def ingest_image_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the raw index with its declared schema, quarantine rows without a class or id, store the rest."""
     index = read_index(spark, f"{data_dir.rstrip('/')}/image_index.parquet", fmt="parquet")
-    return ingest_image_index(index, work_path(spark, "ingest_image_index"))
+    return ingest_image_index(index, job_path(spark, data_dir, "ingest_image_index"))
 
 
 INGEST_IMAGE_INDEX_SQL = f"with {CLEAN_INDEX_CTE} select landmark_id, id, url from clean"

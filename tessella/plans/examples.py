@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import DEFAULT_SEED, duck_seeded_hash
 from ..operators import examples as E
 from ..operators import sharding as SH
-from ..session import work_path
+from ..session import job_path
 from ..sources.sinks import write_table
 from ..sources.tables import read_table
 
@@ -108,7 +108,7 @@ def load_examples(features: DataFrame, labels: DataFrame, out_dir: str) -> DataF
 
 def load_examples_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair tensor rows, decode labels, quarantine malformed rows and write the example table."""
-    return load_examples(*_tables(spark, data_dir), work_path(spark, "load_examples"))
+    return load_examples(*_tables(spark, data_dir), job_path(spark, data_dir, "load_examples"))
 
 
 LOAD_EXAMPLES_SQL = f"with {VALID_CTE} select split, source, row_idx, label, features from valid"
@@ -231,7 +231,7 @@ def shard_examples(examples: DataFrame, out_dir: str, mode: str = "label", n: in
 def shard_examples_job(spark: SparkSession, data_dir: str, mode: str = "label") -> DataFrame:
     """Every valid train example assigned to one of 8 shards and stored partitioned by shard."""
     ex = valid_train(spark, data_dir).select("source", "row_idx", "label")
-    return shard_examples(ex, work_path(spark, "shard_examples", mode), mode).select(
+    return shard_examples(ex, job_path(spark, data_dir, "shard_examples", mode), mode).select(
         "source", "row_idx", "label", "shard")
 
 
@@ -269,7 +269,7 @@ def tensor_files_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     x = E.x_rows(read_table(spark, data_dir, "feature_rows"))
     dense = x.filter(E.good_shape(F.col("shape"), F.col("values")))
-    out = work_path(spark, "tensor_files_roundtrip", "files")
+    out = job_path(spark, data_dir, "tensor_files_roundtrip", "files")
     write_tensor_files(dense.select("file", "row_idx", "values", "shape"), out).collect()
     return read_tensor_files(spark, out)
 

@@ -362,6 +362,17 @@ def sharding_study_job(spark: SparkSession, data_dir: str, rounds: int = 20) ->
 
 
 # --- extract_pretrained_features -------------------------------------------------------------------------
+_ONNX_SESSIONS: dict = {}
+
+
+def _onnx_session(path: str):
+    """One inference session per worker process and model file (the import is optional)."""
+    if path not in _ONNX_SESSIONS:
+        import onnxruntime as ort
+        _ONNX_SESSIONS[path] = ort.InferenceSession(path, providers=["CPUExecutionProvider"])
+    return _ONNX_SESSIONS[path]
+
+
 def image_feature_udf(model_bc, onnx_path: str | None = None, size: int = 224, grid: int = 4):
     """Features of decoded images: an ONNX model's output when given, else the built-in extractor.
 
@@ -385,12 +396,12 @@ def image_feature_udf(model_bc, onnx_path: str | None = None, size: int = 224, g
         if batch:
             x = np.stack(batch)
             if onnx_path:
-                import onnxruntime as ort
-                sess = ort.InferenceSession(onnx_path, providers=["CPUExecutionProvider"])
+                sess = _onnx_session(onnx_path)
                 feats = sess.run(None, {sess.get_inputs()[0].name: x})[0].reshape(len(batch), -1)
             else:
                 cell = size // grid
-                pooled = x[:, :cell * grid, :cell * grid].reshape(len(batch), grid, cell, grid, cell, 3).mean(axis=(2, 4))
+                cropped = x[:, :cell * grid, :cell * grid]
+                pooled = cropped.reshape(len(batch), grid, cell, grid, cell, 3).mean(axis=(2, 4))
                 feats = L.extract(model_bc.value.frozen, pooled.reshape(len(batch), -1) / SC.PIXEL_SCALE)
             it = iter(feats.astype(np.float64))
             out = [next(it).tolist() if k else None for k in keep]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import merge as M
-from ..session import work_path
+from ..session import job_path
 from ..sources.checkpoint import load_model, save_model, training_config
 from ..sources.sinks import write_table
 from ..sources.tables import read_table
@@ -187,7 +187,7 @@ def merge_round_job(spark: SparkSession, data_dir: str, run_id: str | None = Non
     updates = _updates(spark, data_dir)
     run_id = run_id or default_run(updates)
     return merge_round(_weights(spark, data_dir), updates, run_id, round_, weightages,
-                       out_dir=work_path(spark, "merge_round", run_id))
+                       out_dir=job_path(spark, data_dir, "merge_round", run_id))
 
 
 MERGE_ROUND_SQL = (
@@ -283,7 +283,7 @@ def model_checkpoint_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFr
     """Save the model's weights with its training configuration, load them back unchanged."""
     weights = _weights(spark, data_dir)
     config = training_config("synchronous", "epoch", None, 32)
-    path = work_path(spark, "model_checkpoint_roundtrip", "checkpoint")
+    path = job_path(spark, data_dir, "model_checkpoint_roundtrip", "checkpoint")
     save_model(weights, config, path)
     loaded, loaded_config = load_model(spark, path)
     text = json.dumps({k: loaded_config[k] for k in ("mode", "frequency", "num_workers",

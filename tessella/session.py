@@ -95,6 +95,19 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([root.rstrip("/"), "tessella", *parts])
 
 
+def dataset_key(data_dir: str) -> str:
+    """A short stable name for an input folder, so outputs of different inputs never mix."""
+    import hashlib
+
+    base = os.path.basename(data_dir.rstrip("/")) or "data"
+    return f"{base}-{hashlib.md5(data_dir.rstrip('/').encode()).hexdigest()[:8]}"
+
+
+def job_path(spark: SparkSession, data_dir: str, job: str, *parts: str) -> str:
+    """The output folder of ``job`` run on ``data_dir``; a rerun on the same input replaces it."""
+    return work_path(spark, job, dataset_key(data_dir), *parts)
+
+
 def fresh_work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the work folder that no earlier run used."""
     return work_path(spark, *parts, uuid.uuid4().hex[:12])
