@@ -65,3 +65,41 @@ def test_resume_train_build_laws(spark):
     stored_ok = inv.join(valid, "path").select("landmark_id", "id").distinct()
     kept_stored = plan.filter(F.col("source") == "stored").select("landmark_id", "id")
     assert kept_stored.subtract(stored_ok).count() == 0
+
+
+def test_resume_is_idempotent_once_new_images_are_stored(spark):
+    """Storing the drawn images and resuming again gives the same rows, all already stored."""
+    import numpy as np
+
+    from tessella.functions import images as IMG
+    from tessella.operators import curation as C
+    from tessella.sources.tables import read_table
+
+    d = sf_dir("sf0.01")
+    clean = C.clean_index(read_table(spark, d, "image_index"))
+    log = read_table(spark, d, "fetch_log")
+    files = read_table(spark, d, "image_files")
+    first = TP.resume_train(clean, log, files)
+    first_rows = {(r["landmark_id"], r["id"]): r["quota"] for r in first.collect()}
+    new = [(r["landmark_id"], r["id"]) for r in first.filter(F.col("source") == "new").collect()]
+    assert new, "some images are still missing from the store"
+    png = IMG.encode_png(np.full((4, 4, 3), 120, dtype=np.uint8))  # a made-up stored image
+    stored = spark.createDataFrame([(f"file:/data/landmarks/train/{lid}/{iid}.jpg", None, len(png), png)
+                                    for lid, iid in new], files.schema)
+    second = TP.resume_train(clean, log, files.unionByName(stored)).collect()
+    assert {(r["landmark_id"], r["id"]): r["quota"] for r in second} == first_rows
+    assert all(r["source"] == "stored" for r in second)
+
+
+def test_even_shards_are_balanced_and_reproducible(spark):
+    from tessella.plans import examples as XP
+
+    d = sf_dir("sf0.1")
+    a = sorted(tuple(r) for r in XP.shard_examples_job(spark, d, mode="even").collect())
+    sizes = {}
+    for r in a:
+        sizes[r[3]] = sizes.get(r[3], 0) + 1
+    assert len(sizes) == 8 and max(sizes.values()) - min(sizes.values()) <= 1
+    # a rerun replaces the stored set with the same rows
+    b = sorted(tuple(r) for r in XP.shard_examples_job(spark, d, mode="even").collect())
+    assert a == b
