@@ -71,11 +71,6 @@ def is_image_type(col: Column | str = "content_type") -> Column:
     return F.coalesce(F.lower(col).startswith("image/"), F.lit(False))
 
 
-def array_values(col: Column | str, element: str = "double") -> Column:
-    col = F.col(col) if isinstance(col, str) else col
-    return F.transform(col, lambda x: x.cast(element))
-
-
 def utc_date(col: Column | str) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     col = F.col(col) if isinstance(col, str) else col

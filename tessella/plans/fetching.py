@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import clean_url, is_ok, trimmed, url_host
+from ..functions.columns import clean_url, is_ok, status_norm, trimmed, url_host, utc_date
 from ..operators import curation as C
 from ..operators import fetches as FX
 from ..sources.tables import read_table
@@ -135,3 +135,21 @@ def approx_distinct_urls_by_host_job(spark: SparkSession, data_dir: str, rsd: fl
     rows = index.filter(clean_url("url").isNotNull())
     return (rows.groupBy(url_host("url").alias("host"))
             .agg(F.approx_count_distinct(trimmed("url"), rsd).cast("double").alias("est_urls")))
+
+
+# --- fetch_status_by_day --------------------------------------------------------------------------
+def fetch_status_by_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily download monitoring: per UTC attempt day and normalised status, attempts, images and bytes.
+
+    Repeated deliveries count once; status is trimmed and lower-cased.
+    """
+    log = FX.dedupe_attempts(_log(spark, data_dir))
+    return (log.groupBy(utc_date("attempted_at").alias("day"), status_norm("status").alias("status"))
+            .agg(F.count(F.lit(1)).alias("attempts"), F.count_distinct("image_id").alias("images"),
+                 F.coalesce(F.sum("n_bytes"), F.lit(0)).cast("bigint").alias("bytes")))
+
+
+FETCH_STATUS_BY_DAY_SQL = (
+    f"with {DEDUPED_LOG_CTE} select cast(timezone('UTC', attempted_at) as date) as day, {STATUS_SQL} as status, "
+    "count(*) as attempts, count(distinct image_id) as images, cast(coalesce(sum(n_bytes), 0) as bigint) as bytes "
+    "from dlog group by 1, 2")

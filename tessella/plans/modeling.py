@@ -44,11 +44,6 @@ def _tables(spark: SparkSession, data_dir: str):
             read_table(spark, data_dir, "model_weights"))
 
 
-def valid_split(spark: SparkSession, data_dir: str, split: str | None) -> DataFrame:
-    x, y, _ = _tables(spark, data_dir)
-    return E.valid_examples(x, y, split)
-
-
 # --- featurize ---------------------------------------------------------------------------------------
 def featurize(examples: DataFrame, model: L.Model) -> DataFrame:
     """Replace raw ``features`` (pixel values) by the frozen extractor's output."""

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -108,11 +107,6 @@ def job_path(spark: SparkSession, data_dir: str, job: str, *parts: str) -> str:
     return work_path(spark, job, dataset_key(data_dir), *parts)
 
 
-def fresh_work_path(spark: SparkSession, *parts: str) -> str:
-    """A path under the work folder that no earlier run used."""
-    return work_path(spark, *parts, uuid.uuid4().hex[:12])
-
-
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python code on a local filesystem can open the path."""
     if path.startswith("file://"):
