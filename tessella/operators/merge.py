@@ -79,6 +79,39 @@ def shard_weights(results: DataFrame, weightages=(1, 0)) -> DataFrame:
     return shards.withColumn("weight", weight)
 
 
+def weights_from_stats(stats: list[tuple[int, float, int]], weightages=(1, 0)) -> dict[int, float]:
+    """The same blend as ``shard_weights`` for one round, from (shard, acc, size) of its trained shards.
+
+    ``None`` weightages give the plain average 1/S.  Used when a round's shard count is
+    known to be small (a training loop's own shards), to avoid a window and a join.
+    """
+    if not stats:
+        return {}
+    s = len(stats)
+    if weightages is None:
+        return {shard: 1.0 / s for shard, _, _ in stats}
+    a, b = check_weightages(weightages)
+    sum_a = sum(acc for _, acc, _ in stats)
+    sum_n = sum(size for _, _, size in stats)
+    out = {}
+    for shard, acc, size in stats:
+        acc_share = 1.0 / s if sum_a == 0 else acc / sum_a
+        out[shard] = a / (a + b) * acc_share + b / (a + b) * (size / sum_n)
+    return out
+
+
+def merge_with_weights(results: DataFrame, weights: dict[int, float], keys=CHUNK_KEYS) -> DataFrame:
+    """Element-wise sum of weight[shard] * delta per chunk, the weights given as a literal map."""
+    pairs = []
+    for shard, w in weights.items():
+        pairs += [F.lit(int(shard)), F.lit(float(w))]
+    weight = F.element_at(F.create_map(*pairs), F.col("shard")) if pairs else F.lit(0.0)
+    rows = trained_rows(results).withColumn("__w", weight)
+    return (rows.groupBy(*keys)
+            .agg(F.count(F.lit(1)).cast("int").alias("n_shards"),
+                 vector_to_array(Summarizer.sum(_vec(), F.col("__w"))).alias("values")))
+
+
 def mean_weights(results: DataFrame) -> DataFrame:
     """Plain average: every trained shard of a round weighs 1/S."""
     shards = trained_rows(results).select(*SHARD_KEYS).distinct()

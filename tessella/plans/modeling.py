@@ -11,6 +11,7 @@ outputs are written as they finish, so a stopped run resumes from its last round
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -172,25 +173,40 @@ def fit_sync(train: DataFrame, test: DataFrame, sizes: DataFrame, weights: DataF
     start = _resume_point(spark, hist, "round")
     table = weights if start == 0 else spark.read.parquet(f"{out_dir}/model/round={start}")
     model = SC.load_model(table)
-    for r in range(start + 1, rounds + 1):
-        states = None
-        res = None
-        for e in range(epochs_per_round):
-            last = e == epochs_per_round - 1
-            res = write_table(TR.local_pass(data, model, cfg, n_shards, [TR.shuffled_order(seed, r, e)],
-                                            states=states, keep_state=not last, resume_params=True),
-                              f"{out_dir}/passes/round={r}/epoch={e}")
-            if not last:
-                states = TR.collect_states(res)
-        results = TR.shard_results(res, sizes, "run", r)
-        w = M.mean_weights(results) if weightages is None else M.shard_weights(results, weightages)
-        merged = M.merge_weighted(results, w)
-        table, model = TR.next_model(table, merged, f"{out_dir}/model/round={r}")
-        metrics = TR.evaluate_features(test, model)
+
+    def score(r: int, scored_model) -> None:
+        metrics = TR.evaluate_features(test, scored_model)
         _history_row(spark, f"{hist}/round={r}", {
             "n": (T.LongType(), metrics["n"]), "loss": (T.DoubleType(), metrics["loss"]),
             "accuracy": (T.DoubleType(), metrics["accuracy"]),
             "trained_shards": (T.IntegerType(), int(n_trainable))})
+
+    # a round's evaluation needs only that round's model, so it runs while the next round trains
+    with ThreadPoolExecutor(max_workers=1) as scorer:
+        pending = None
+        for r in range(start + 1, rounds + 1):
+            states = None
+            res = None
+            for e in range(epochs_per_round):
+                last = e == epochs_per_round - 1
+                res = write_table(TR.local_pass(data, model, cfg, n_shards, [TR.shuffled_order(seed, r, e)],
+                                                states=states, keep_state=not last, resume_params=True),
+                                  f"{out_dir}/passes/round={r}/epoch={e}")
+                if not last:
+                    states = TR.collect_states(res)
+            results = TR.shard_results(res, sizes, "run", r)
+            # one row per trained shard of this run (at most n_shards), so the weights are
+            # computed on the driver and applied as a literal map in a single aggregation
+            stats = [(int(x["shard"]), float(x["acc"]), int(x["size"])) for x in
+                     results.groupBy("shard").agg(F.first("acc").alias("acc"), F.first("size").alias("size"))
+                     .collect()]
+            merged = M.merge_with_weights(results, M.weights_from_stats(stats, weightages))
+            table, model = TR.next_model(table, merged, f"{out_dir}/model/round={r}")
+            if pending is not None:
+                pending.result()
+            pending = scorer.submit(score, r, model)
+        if pending is not None:
+            pending.result()
     return spark.read.parquet(hist).select(F.col("round").cast("int"), "n", "loss", "accuracy", "trained_shards")
 
 
@@ -316,16 +332,27 @@ def fit_centralized(train: DataFrame, test: DataFrame, weights: DataFrame, out_d
         else:
             states = TR.collect_states(prev)
             model = TR.model_with_head(model, TR.learner_params(states))
-    for e in range(start + 1, epochs + 1):
-        res = write_table(TR.local_pass(data, model, cfg, 1, [TR.shuffled_order(seed, "central", e)],
-                                        states=states, keep_state=True), f"{out_dir}/passes/epoch={e}")
-        states = TR.collect_states(res)
-        if states:
-            model = TR.model_with_head(model, TR.learner_params(states))
-        metrics = TR.evaluate_features(test, model)
+
+    def score(e: int, scored_model) -> None:
+        metrics = TR.evaluate_features(test, scored_model)
         _history_row(spark, f"{hist}/epoch={e}", {
             "n": (T.LongType(), metrics["n"]), "loss": (T.DoubleType(), metrics["loss"]),
             "accuracy": (T.DoubleType(), metrics["accuracy"])})
+
+    # an epoch's evaluation runs while the next epoch trains
+    with ThreadPoolExecutor(max_workers=1) as scorer:
+        pending = None
+        for e in range(start + 1, epochs + 1):
+            res = write_table(TR.local_pass(data, model, cfg, 1, [TR.shuffled_order(seed, "central", e)],
+                                            states=states, keep_state=True), f"{out_dir}/passes/epoch={e}")
+            states = TR.collect_states(res)
+            if states:
+                model = TR.model_with_head(model, TR.learner_params(states))
+            if pending is not None:
+                pending.result()
+            pending = scorer.submit(score, e, model)
+        if pending is not None:
+            pending.result()
     save_model(TR.model_table(spark, model), training_config("synchronous", "epoch", 1, cfg.batch_size),
                f"{out_dir}/final")
     return spark.read.parquet(hist).select(F.col("epoch").cast("int"), "n", "loss", "accuracy")

@@ -99,3 +99,17 @@ def test_merge_round_without_trained_shards_fails(spark):
                                   "chunk int, values array<float>")
     with pytest.raises(ValueError):
         UP.merge_round(model, upd, "run", 0)
+
+
+@pytest.mark.parametrize("weightages", [(1, 0), (0, 1), (3, 1), (1, 1), None])
+def test_driver_side_weights_equal_the_spark_ones(spark, weightages):
+    results = _three_shards(spark)
+    spark_w = (M.mean_weights(results) if weightages is None else M.shard_weights(results, weightages))
+    want = {r["shard"]: r["weight"] for r in spark_w.collect()}
+    stats = [(r["shard"], r["acc"], r["size"]) for r in
+             results.select("shard", "acc", "size").distinct().collect()]
+    got = M.weights_from_stats(stats, weightages)
+    assert got == pytest.approx(want)
+    merged = M.merge_with_weights(results, got).collect()[0]["values"]
+    ref = (M.merge_weighted(results, spark_w).collect()[0]["values"])
+    assert merged == pytest.approx(ref)
