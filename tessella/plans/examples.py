@@ -270,8 +270,9 @@ def tensor_files_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     x = E.x_rows(read_table(spark, data_dir, "feature_rows"))
     dense = x.filter(E.good_shape(F.col("shape"), F.col("values")))
     out = job_path(spark, data_dir, "tensor_files_roundtrip", "files")
-    write_tensor_files(dense.select("file", "row_idx", "values", "shape"), out).collect()
-    return read_tensor_files(spark, out)
+    written, folder = write_tensor_files(dense.select("file", "row_idx", "values", "shape"), out)
+    written.collect()
+    return read_tensor_files(spark, folder)
 
 
 TENSOR_FILES_ROUNDTRIP_SQL = (

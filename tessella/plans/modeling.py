@@ -4,8 +4,9 @@ Examples are the valid pairs of x and y tensor rows.  The frozen extractor layer
 the model run once per example (featurize) and the featurized, sharded examples are
 written once for all rounds.  Each training round is: one local pass per shard
 (streamed, see ``operators.training``), a Spark merge of the deltas, one new model
-version written to storage, and one evaluation job on the test examples.  Round
-outputs are written as they finish, so a stopped run resumes from its last round.
+version written to storage, and one evaluation job on the test examples, which runs
+on a second driver thread while the next round trains.  Round outputs are written as
+they finish, so a stopped run resumes from its last round.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from ..operators import sharding as SH
 from ..operators import training as TR
 from ..session import code_fingerprint, work_path
 from ..sources.checkpoint import save_model, training_config
-from ..sources.sinks import write_table
+from ..sources.sinks import read_latest, read_newest_per_key, write_table
 from ..sources.tables import read_table
 
 N_SHARDS = 8
@@ -140,11 +141,16 @@ def prepare_training(spark: SparkSession, data_dir: str, out_dir: str, mode: str
 
 def _history_row(spark, path: str, fields: dict) -> None:
     schema = T.StructType([T.StructField(k, t) for k, (t, _) in fields.items()])
-    spark.createDataFrame([tuple(v for _, v in fields.values())], schema).write.mode("overwrite").parquet(path)
+    write_table(spark.createDataFrame([tuple(v for _, v in fields.values())], schema), path, read_back=False)
+
+
+def _history(spark: SparkSession, hist_path: str, key: str) -> DataFrame | None:
+    """One row per round (or epoch): the newest recorded version of each."""
+    return read_newest_per_key(spark, hist_path, [key])
 
 
 def _resume_point(spark: SparkSession, hist_path: str, key: str) -> int:
-    done = TR.read_if_exists(spark, hist_path)
+    done = _history(spark, hist_path, key)
     if done is None:
         return 0
     r = done.agg(F.max(key).alias("r")).collect()[0]["r"]
@@ -171,7 +177,7 @@ def fit_sync(train: DataFrame, test: DataFrame, sizes: DataFrame, weights: DataF
             .join(F.broadcast(trainable.select("shard")), "shard", "left_semi"))
     hist = f"{out_dir}/history"
     start = _resume_point(spark, hist, "round")
-    table = weights if start == 0 else spark.read.parquet(f"{out_dir}/model/round={start}")
+    table = weights if start == 0 else read_latest(spark, f"{out_dir}/model/round={start}")
     model = SC.load_model(table)
 
     def score(r: int, scored_model) -> None:
@@ -207,7 +213,8 @@ def fit_sync(train: DataFrame, test: DataFrame, sizes: DataFrame, weights: DataF
             pending = scorer.submit(score, r, model)
         if pending is not None:
             pending.result()
-    return spark.read.parquet(hist).select(F.col("round").cast("int"), "n", "loss", "accuracy", "trained_shards")
+    return _history(spark, hist, "round").select(F.col("round").cast("int"), "n", "loss", "accuracy",
+                                                 "trained_shards")
 
 
 def federated_training_sync_job(spark: SparkSession, data_dir: str, rounds: int = 20) -> DataFrame:
@@ -355,7 +362,7 @@ def fit_centralized(train: DataFrame, test: DataFrame, weights: DataFrame, out_d
             pending.result()
     save_model(TR.model_table(spark, model), training_config("synchronous", "epoch", 1, cfg.batch_size),
                f"{out_dir}/final")
-    return spark.read.parquet(hist).select(F.col("epoch").cast("int"), "n", "loss", "accuracy")
+    return _history(spark, hist, "epoch").select(F.col("epoch").cast("int"), "n", "loss", "accuracy")
 
 
 def centralized_training_job(spark: SparkSession, data_dir: str, epochs: int = 50) -> DataFrame:

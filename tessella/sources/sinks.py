@@ -1,15 +1,38 @@
-"""Writing job outputs.  A rerun replaces an output; it never appends to it."""
+"""Writing job outputs as versions: nothing is ever deleted or overwritten.
+
+Every write goes to a new folder ``<path>/version=<id>``, where ids increase with time,
+and readers take the newest version (``read_latest``).  A rerun therefore replaces a
+job's output for every reader without removing the earlier files, and a failed write
+leaves no visible partial version (Spark commits a folder only when the job succeeds).
+Old versions can be removed by whoever owns the storage.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+VERSION_DIR = re.compile(r"/version=([^/]+)/")
+
+
+def new_version() -> str:
+    """A unique version id that sorts by creation time."""
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+
+
+def version_path(path: str, version: str | None = None) -> str:
+    return f"{path.rstrip('/')}/version={version or new_version()}"
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
-                mode: str = "overwrite", read_back: bool = True) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return the written table, read back.
+                read_back: bool = True) -> DataFrame:
+    """Write ``df`` as a new version of the Parquet table at ``path``; return the rows written.
 
     Reading the written files back cuts the lineage: later steps start from storage,
     and a lost executor recomputes nothing before this point.  For layouts with one
@@ -18,14 +41,44 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
     returns ``df`` itself.
     """
     spark = df.sparkSession
+    target = version_path(path)
     if partition_by:
         # one writer per partition value, with adaptive execution splitting a hot value
         # over several tasks instead of one task per value or a file per task per value
         df = df.hint("rebalance", *partition_by)
-    writer = df.write.mode(mode)
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(target)
     if not read_back:
         return df
-    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    return spark.read.schema(df.schema).parquet(target).select(*df.columns)
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The newest committed version under ``path``, or None when there is none."""
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except Exception:
+        return None
+    versions = {m.group(1) for f in files for m in [VERSION_DIR.search(f)] if m}
+    return max(versions) if versions else None
+
+
+def read_latest(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The newest version of the table at ``path`` (None when nothing was written there)."""
+    version = latest_version(spark, path)
+    if version is None:
+        return None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(version_path(path, version))
+
+
+def read_newest_per_key(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame | None:
+    """Rows of every table under ``path`` (e.g. one per round), each key from its newest version."""
+    try:
+        rows = spark.read.parquet(path)
+    except Exception:
+        return None
+    newest = F.max("version").over(Window.partitionBy(*keys))
+    return rows.withColumn("__v", newest).filter(F.col("version") == F.col("__v")).drop("__v", "version")

@@ -3,10 +3,10 @@
 Sources are folders where Parquet files land; each job reads them with a declared
 schema and ``maxFilesPerTrigger`` so files are taken in arrival order.  Every query has
 a checkpoint folder, so a restart resumes exactly where the last committed micro-batch
-ended.  Upserted tables are written as versions: micro-batch ``b`` writes its rows to
-``<table>/batch_id=b`` (overwriting that folder if the batch is replayed after a
-failure), and readers take the latest version of each key.  Replays therefore never
-duplicate or lose rows.
+ended.  Upserted tables are written as versions: micro-batch ``b`` appends its rows to
+``<table>/batch_id=b``, and readers take the newest version of each key.  A batch
+replayed after a failure appends the same rows again, which readers collapse, so
+replays never duplicate or lose rows and nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -35,8 +35,8 @@ def run_to_end(writer, checkpoint: str, path: str | None = None) -> None:
 
 
 def write_version(df: DataFrame, table: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
-    """Write one micro-batch's rows as version ``batch_id`` of ``table`` (idempotent on replay)."""
-    writer = df.write.mode("overwrite")
+    """Append one micro-batch's rows as version ``batch_id`` of ``table`` (idempotent for readers)."""
+    writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{table}/batch_id={batch_id}")
@@ -51,4 +51,4 @@ def latest_versions(spark: SparkSession, table: str, keys: Sequence[str], schema
         return spark.createDataFrame([], schema)
     newest = F.max("batch_id").over(Window.partitionBy(*keys))
     return (rows.withColumn("__newest", newest).filter(F.col("batch_id") == F.col("__newest"))
-            .select(*[f.name for f in schema.fields]))
+            .select(*[f.name for f in schema.fields]).distinct())

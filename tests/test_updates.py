@@ -84,9 +84,12 @@ def test_checkpoint_roundtrip_is_bit_exact(spark):
 
 def test_unknown_checkpoint_kind_fails(spark, tmp_path):
     from tessella.sources.checkpoint import META_SCHEMA, load_model
-    spark.createDataFrame([("something-else", "{}")], META_SCHEMA).write.json(str(tmp_path / "meta"))
-    with pytest.raises(ValueError):
+    folder = tmp_path / "version=20260101T000000000000-00000000"
+    spark.createDataFrame([("something-else", "{}")], META_SCHEMA).write.json(str(folder / "meta"))
+    with pytest.raises(ValueError, match="unknown checkpoint kind"):
         load_model(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="no model checkpoint"):
+        load_model(spark, str(tmp_path / "nothing-here"))
 
 
 def test_merge_round_without_trained_shards_fails(spark):
