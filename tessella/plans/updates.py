@@ -178,7 +178,7 @@ def merge_round(weights: DataFrame, updates: DataFrame, run_id: str, round_: int
                 .withColumn("reason", F.when(F.col("first_attempt") > 1, F.lit("no first attempt"))
                             .otherwise(F.lit("did not train"))))
     write_table(left_out.select("shard", "reason"), f"{out_dir}/left_out")
-    return write_table(new, f"{out_dir}/model/version={round_ + 1}")
+    return write_table(new, f"{out_dir}/models/after_round={round_}")
 
 
 def merge_round_job(spark: SparkSession, data_dir: str, run_id: str | None = None, round_: int = 0,
