@@ -19,3 +19,35 @@ def test_ordinal_within_matches_rank(spark, rows, width):
     merged = got.merge(want, on=["g", "v"], suffixes=("", "_want"))
     assert len(merged) == len(rows)
     assert (merged["ordinal"] == merged["ordinal_want"]).all()
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 40), st.booleans()), min_size=1, max_size=80),
+       st.integers(1, 6))
+def test_backfill_matches_a_cursor_over_backups(spark, rows, quota):
+    """Keep every usable pick, then walk the backups in order until the quota is met."""
+    from tessella.operators.curation import backfill
+
+    seen, cand = set(), []
+    for cls, key, usable in rows:
+        if (cls, key) not in seen:
+            seen.add((cls, key))
+            cand.append((cls, f"{key:03d}", quota, usable))
+    df = spark.createDataFrame(cand, "landmark_id long, id string, quota int, usable boolean")
+    got = sorted((r["landmark_id"], r["id"], r["is_backup"], r["rank"])
+                 for r in backfill(df, [F.col("id")], 6).collect())
+    want = []
+    for cls in sorted({c for c, *_ in cand}):
+        ordered = sorted((i, u) for c, i, _, u in cand if c == cls)
+        picks, backups = ordered[:quota], ordered[quota:]
+        kept = [(i, False) for i, u in picks if u]
+        cursor = iter(backups)
+        while len(kept) < quota:
+            nxt = next(cursor, None)
+            if nxt is None:
+                break
+            if nxt[1]:
+                kept.append((nxt[0], True))
+        kept.sort()
+        want += [(cls, i, b, rank) for rank, (i, b) in enumerate(kept, 1)]
+    assert got == sorted(want)
