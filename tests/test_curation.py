@@ -47,3 +47,15 @@ def test_ingest_reads_csv_and_is_idempotent(spark, tmp_path):
     again = P.ingest_image_index(out.select("id", "url", "landmark_id").unionByName(index),
                                  str(tmp_path / "out2"))
     assert sorted(tuple(r) for r in again.select("landmark_id", "id", "url").collect()) == got
+
+
+def test_backup_positions_with_many_small_buckets(spark, duck, monkeypatch):
+    """Splitting every class into many hash buckets (as for a huge class) gives the same positions."""
+    from tessella.operators import curation as OC
+    from tessella.operators import ordering
+
+    original = ordering.adaptive_hash_bucket
+    tiny_bucket = (lambda h, n, target_rows=4: original(h, n, 4))
+    monkeypatch.setattr(OC, "adaptive_hash_bucket", tiny_bucket)
+    d = sf_dir("sf0.1")
+    assert_same_as_sql(P.backup_pool_job(spark, d), duck, P.BACKUP_POOL_SQL, d)
