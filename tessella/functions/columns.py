@@ -36,6 +36,7 @@ def uniform_int(tag: str, key: Column | str, lo: int, hi: int, seed: int = DEFAU
 
 
 def duck_uniform_int(tag: str, key_sql: str, lo: int, hi: int, seed: int = DEFAULT_SEED) -> str:
+    """The same uniform integer as SQL text for DuckDB."""
     return f"cast({lo} + ({duck_seeded_hash(tag, key_sql, seed)} % {hi - lo + 1}) as integer)"
 
 
@@ -62,6 +63,7 @@ def status_norm(col: Column | str = "status") -> Column:
 
 
 def is_ok(col: Column | str = "status") -> Column:
+    """Status is 'ok' ignoring case and surrounding white space; null is not ok."""
     return F.coalesce(status_norm(col) == "ok", F.lit(False))
 
 

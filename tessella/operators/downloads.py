@@ -32,6 +32,7 @@ FETCH_FIELDS = [
 
 
 def fetch_one(url: str | None, timeout: float, max_bytes: int) -> tuple:
+    """Download one URL: (ok, http_code, content_type, n_bytes, error, content); never raises."""
     if url is None or not url.strip():
         return (False, None, None, None, "no url", None)
     try:

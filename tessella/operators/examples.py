@@ -17,6 +17,7 @@ EXAMPLE_VALUES = 48
 
 
 def with_file_parts(df: DataFrame, file_col: str = "file") -> DataFrame:
+    """Add split and n parsed from x_<split>_<n>.npy / y_<split>_<n>.npy file names."""
     f = F.col(file_col)
     return (df.withColumn("split", F.regexp_extract(f, TENSOR_FILE_RE, 2))
               .withColumn("n", F.regexp_extract(f, TENSOR_FILE_RE, 3)))
@@ -29,6 +30,7 @@ def x_rows(features: DataFrame) -> DataFrame:
 
 
 def y_rows(labels: DataFrame) -> DataFrame:
+    """Label rows of y files, one per (file, row_idx)."""
     rows = labels.dropDuplicates(["file", "row_idx"])
     return with_file_parts(rows.filter(F.regexp_extract("file", TENSOR_FILE_RE, 1) == "y"))
 
@@ -40,14 +42,17 @@ def first_one(one_hot: Column) -> Column:
 
 
 def count_ones(one_hot: Column) -> Column:
+    """How many entries of a one-hot vector equal 1."""
     return F.size(F.filter(one_hot, lambda v: v == F.lit(1.0))).cast("int")
 
 
 def has_nan(values: Column) -> Column:
+    """Whether an array holds a NaN."""
     return F.exists(values, lambda v: F.isnan(v))
 
 
 def good_shape(shape: Column, values: Column) -> Column:
+    """Shape is [4, 4, 3] and the values hold 48 numbers."""
     return (shape == F.array(*[F.lit(s) for s in EXAMPLE_SHAPE])) & (F.size(values) == EXAMPLE_VALUES)
 
 
@@ -97,6 +102,7 @@ def valid_examples(features: DataFrame, labels: DataFrame, split: str | None = N
 
 
 def dataset_shape(features: DataFrame, labels: DataFrame) -> DataFrame:
+    """Paired rows per (split, shape): n_values, label_width and n."""
     p = paired(features, labels)
     return (p.groupBy("split", "shape")
             .agg(F.max(F.size("values")).cast("int").alias("n_values"),

@@ -61,6 +61,7 @@ def first_attempts(updates: DataFrame, only_attempt: int | None = None) -> DataF
 
 
 def trained_rows(results: DataFrame) -> DataFrame:
+    """Rows of shards that trained (non-null accuracy and delta)."""
     return results.filter(F.col("trained"))
 
 

@@ -24,6 +24,7 @@ def file_order():
 
 
 def example_key():
+    """A text key naming one example: '<source>:<row_idx>'."""
     return F.concat(F.col("source"), F.lit(":"), F.col("row_idx").cast("string"))
 
 
@@ -60,6 +61,7 @@ def rebalance(examples: DataFrame, num_workers: int = 8, ordinal_col: str = "ord
 
 
 def shard_sizes(sharded: DataFrame) -> DataFrame:
+    """Examples per shard."""
     return sharded.groupBy("shard").agg(F.count(F.lit(1)).alias("shard_size"))
 
 

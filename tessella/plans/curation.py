@@ -44,6 +44,7 @@ def _index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eligible_with_quota(clean: DataFrame, min_count: int = MIN_COUNT, lo: int = TRAIN_LO,
                         hi: int = TRAIN_HI, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Eligible classes with n_ids and their seeded quota."""
     return C.class_quota(C.eligible_classes(clean, min_count), lo, hi, seed)
 
 

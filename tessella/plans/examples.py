@@ -38,6 +38,7 @@ def _tables(spark: SparkSession, data_dir: str):
 
 
 def valid_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid train examples of a data folder: source, row_idx, split, label, features."""
     x, y = _tables(spark, data_dir)
     return E.valid_examples(x, y, "train")
 

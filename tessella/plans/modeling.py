@@ -74,6 +74,7 @@ def predict_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scored_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid test examples with the given model's predicted class and loss."""
     test, bc = _test_and_model(spark, data_dir)
     o = SC.outcome_udf(bc)(F.col("features"), F.col("label"))
     return test.select("source", "row_idx", "label", o.alias("o")).select(

@@ -117,10 +117,12 @@ def local_path(path: str) -> str:
 
 
 def is_local_fs(path: str) -> bool:
+    """True for paths on a local (or mounted) filesystem."""
     return "://" not in path or path.startswith("file:")
 
 
 def ensure_dir(path: str) -> None:
+    """Create a local output folder (and parents) when it does not exist yet."""
     if is_local_fs(path):
         os.makedirs(local_path(path), exist_ok=True)
 

@@ -27,6 +27,7 @@ def new_version() -> str:
 
 
 def version_path(path: str, version: str | None = None) -> str:
+    """The folder of one version of the table at ``path`` (a new one when no version is given)."""
     return f"{path.rstrip('/')}/version={version or new_version()}"
 
 

@@ -84,6 +84,7 @@ SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of a table in a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
