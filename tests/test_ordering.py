@@ -51,3 +51,32 @@ def test_backfill_matches_a_cursor_over_backups(spark, rows, quota):
         kept.sort()
         want += [(cls, i, b, rank) for rank, (i, b) in enumerate(kept, 1)]
     assert got == sorted(want)
+
+
+def test_distributed_offsets_give_the_same_ordinals(spark, duck, monkeypatch):
+    """With the bucket offsets computed as a distributed prefix sum, file order is unchanged."""
+    from support import assert_same_as_sql, sf_dir
+    from tessella.operators import ordering
+    from tessella.plans import examples as XP
+
+    monkeypatch.setattr(ordering, "PREFIX_SUM_BUCKETS", 0)
+    monkeypatch.setattr(ordering, "DEFAULT_BUCKET_ROWS", 1)
+    d = sf_dir("sf0.1")
+    assert_same_as_sql(XP.shard_evenly_job(spark, d), duck, XP.SHARD_EVENLY_SQL, d)
+    assert_same_as_sql(XP.rebalance_job(spark, d), duck, XP.REBALANCE_SQL, d)
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.integers(0, 100_000), min_size=1, max_size=80, unique=True), st.integers(1, 5_000))
+def test_ungrouped_ordinal_with_distributed_offsets(spark, values, width):
+    from tessella.operators import ordering
+
+    old = (ordering.PREFIX_SUM_BUCKETS, ordering.DEFAULT_BUCKET_ROWS)
+    ordering.PREFIX_SUM_BUCKETS, ordering.DEFAULT_BUCKET_ROWS = 0, 3
+    try:
+        df = spark.createDataFrame([(v,) for v in values], "v int")
+        got = {r["v"]: r["ordinal"] for r in
+               ordinal_within(df, [], F.floor(F.col("v") / width), [F.col("v")]).collect()}
+    finally:
+        ordering.PREFIX_SUM_BUCKETS, ordering.DEFAULT_BUCKET_ROWS = old
+    assert got == {v: i for i, v in enumerate(sorted(values))}
