@@ -7,7 +7,8 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..session import ship_package, work_path
@@ -64,3 +65,9 @@ def land(df: DataFrame, name: str) -> DataFrame:
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the input tables, as it lies in ``data_dir``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def row_key(doc_id: Column | str, text: Column | str) -> Column:
+    """A 64-bit key of a document's row; only rows equal in id and text share it.  A null text counts as empty."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.xxhash64(doc_id, F.coalesce(text, F.lit("")))

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .common import land, table
+from .common import land, row_key, table
 
 #: weights of the sources in code-point order, repeating; a source without a name comes last
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -31,6 +31,7 @@ MAX_PASSES = 3
 BLOCK_WORDS = 64
 #: slots of the schedule that one task ranks, and documents of a source that one task orders
 RANGE_SLOTS, RANGES = 65_536, 1_024
+GRID = 1_024
 GOLDEN = 0.6180339887498949
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -90,8 +91,11 @@ def schedule(targets: DataFrame, total_words: int, block_words: int = BLOCK_WORD
     spark = targets.sparkSession
     slots = spark.range(-(-total_words // block_words)).withColumn(
         "point", F.col("id") * F.lit(GOLDEN) - F.floor(F.col("id") * F.lit(GOLDEN)))
-    # one row per source on the right: every slot falls into exactly one source's part
-    drawn = slots.join(F.broadcast(targets), (F.col("point") >= F.col("low")) & (F.col("point") < F.col("high")))
+    # sources and slots meet in the cells of a grid; then every slot falls into exactly one source's part
+    cell = F.floor(F.col("point") * GRID)
+    cells = F.sequence(F.floor(F.col("low") * GRID), F.floor(F.col("high") * GRID))
+    parts = targets.where("low < high").select("place", "source_size", "low", "high", F.explode(cells).alias("cell"))
+    drawn = slots.withColumn("cell", cell).join(parts, "cell").where("point >= low and point < high")
     ranked = _running(drawn.select("id", "place", "source_size", F.floor(F.col("id") / RANGE_SLOTS).alias("part")),
                       "place", "part", ["id"], F.lit(1), "rank")
     blocks = F.ceil(F.col("source_size") / block_words)
@@ -101,20 +105,20 @@ def schedule(targets: DataFrame, total_words: int, block_words: int = BLOCK_WORD
 
 def mix_sources(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
                 seed: int = 17, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """Per document: doc_id, source, size, source_size, target, taken (words) and passes.
+    """Per document: doc_id, source, size, source_size, target, taken (words), passes and row.
 
     ``passes`` is how often the mix starts the document: the number of whole copies to write when documents
-    are not to be cut.
+    are not to be cut.  ``row`` is the ``row_key`` of the document.
     """
-    sized = land(documents.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"),
+    sized = land(documents.select(row_key(doc_id, text).alias("row"), F.col(doc_id).alias("doc_id"), F.col(source).alias("source"),
                                   word_count(F.col(text)).alias("size")), "sizes")
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = land(source_targets(sizes), "targets")
     total = targets.agg(F.sum("source_size")).first()[0] or 0
-    named = sized.join(F.broadcast(targets), sized["source"].eqNullSafe(targets["source"])).drop(targets["source"])
-    shuffled = named.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "size"))
+    named = sized.join(targets, sized["source"].eqNullSafe(targets["source"])).drop(targets["source"])
+    shuffled = named.withColumn("draw", F.xxhash64(F.lit(seed), "row"))
     placed = land(_running(shuffled.withColumn("part", F.pmod("draw", F.lit(RANGES))), "place", "part",
-                           ["draw", "doc_id", "size"], F.col("size"), "start"), "placed")
+                           ["draw"], F.col("size"), "start"), "placed")
     first = F.floor(F.col("start") / block_words)
     last = F.floor((F.col("start") + F.greatest(F.col("size"), F.lit(1)) - 1) / block_words)
     pieces = placed.where("size > 0").withColumn("block", F.explode(F.sequence(first, last)))
@@ -129,9 +133,9 @@ def mix_sources(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
                         (placed["place"] == taken["place"]) & (placed["start"] == taken["start"]) & (placed["size"] > 0),
                         "left")
             .select("doc_id", "source", "size", "source_size", "target",
-                    F.coalesce("taken", zero).alias("taken"), F.coalesce("passes", zero).alias("passes")))
+                    F.coalesce("taken", zero).alias("taken"), F.coalesce("passes", zero).alias("passes"), "row"))
 
 
 def source_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the mix takes."""
-    return mix_sources(table(spark, data_dir, "documents"))
+    return mix_sources(table(spark, data_dir, "documents")).drop("row")
