@@ -30,6 +30,8 @@ from .common import land, map_batches, table
 #: cells of the fingerprint that is kept; three parts of equal size
 CELLS = 24
 PASSAGE_WORDS = 4
+#: documents whose sketches a task handles together
+STEP_ROWS = 200
 _SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 
 
@@ -50,67 +52,82 @@ def passage_digests(text: str) -> np.ndarray:
 
 
 @dataclass
-class Sketch:
-    """The cells of an invertible Bloom lookup table."""
+class Sketches:
+    """Invertible Bloom lookup tables of several sets side by side; set ``k`` has ``sizes[k]`` cells."""
 
+    sizes: np.ndarray
     counts: np.ndarray
     keys: np.ndarray
     checks: np.ndarray
 
     @classmethod
-    def of(cls, digests: np.ndarray, cells: int = CELLS) -> Sketch:
-        at = _places(digests, cells)
-        order = np.argsort(at, kind="stable")
-        used, start = np.unique(at[order], return_index=True)
-        own = np.tile(digests, 3)[order]
-        out = cls(np.bincount(at, minlength=cells), np.zeros(cells, np.uint64), np.zeros(cells, np.uint64))
-        if len(digests):
-            out.keys[used] = np.bitwise_xor.reduceat(own, start)
-            out.checks[used] = np.bitwise_xor.reduceat(mix(own), start)
-        return out
-
-    def minus(self, other: Sketch) -> Sketch:
-        return Sketch(self.counts - other.counts, self.keys ^ other.keys, self.checks ^ other.checks)
-
-    def peel(self) -> np.ndarray | None:
-        """All digests of a difference, or None when the cells hold too many."""
-        found = []
-        rest = self
-        while rest.keys.any() or rest.checks.any() or rest.counts.any():
-            pure = (np.abs(rest.counts) == 1) & (mix(rest.keys) == rest.checks)
-            if not pure.any():
-                return None
-            digests, first = np.unique(rest.keys[pure], return_index=True)
-            sign = rest.counts[pure][first]
-            found.append(digests)
-            for side, digest in ((1, digests[sign > 0]), (-1, digests[sign < 0])):
-                if len(digest):
-                    taken = Sketch.of(digest, len(rest.counts))
-                    rest = Sketch(rest.counts - side * taken.counts, rest.keys ^ taken.keys, rest.checks ^ taken.checks)
-        return np.concatenate(found) if found else np.zeros(0, np.uint64)
-
-    def text(self) -> str:
-        """The cells as a string."""
-        return base64.b64encode(self.counts.astype("<u4").tobytes() + self.keys.astype("<u8").tobytes()).decode()
-
-
-def _places(digests: np.ndarray, cells: int) -> np.ndarray:
-    third = np.uint64(cells // 3)
-    return np.concatenate([mix(digests + np.uint64(k + 1)) % third + np.uint64(k) * third for k in range(3)]).astype(np.int64)
-
-
-def difference(a: np.ndarray, b: np.ndarray, cells: int = CELLS) -> np.ndarray:
-    """The digests that only one of two versions has, recovered from their sketches."""
-    while True:
-        found = Sketch.of(a, cells).minus(Sketch.of(b, cells)).peel()
-        if found is not None:
-            return found
-        cells *= 4
-
-
-def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """From 0, no common passage, to 1, the same passages."""
-    return 1 - len(difference(a, b)) / (len(a) + len(b)) if len(a) + len(b) else 1.0
+    def empty(cls, sizes: np.ndarray) -> Sketches:
+        total = int(sizes.sum())
+        return cls(sizes, *(np.zeros(total, kind) for kind in (np.int64, np.uint64, np.uint64)))
+
+    def add(self, digests: np.ndarray, of: np.ndarray, sign: np.ndarray) -> None:
+        """Put digests into the cells of their sets, or take them out where ``sign`` is -1."""
+        third = (self.sizes // 3)[of]
+        start = (np.cumsum(self.sizes) - self.sizes)[of]
+        check = mix(digests)
+        for k in range(3):
+            cell = start + third * k + (mix(digests + np.uint64(k + 1)) % third.astype(np.uint64)).astype(np.int64)
+            np.add.at(self.counts, cell, sign)
+            np.bitwise_xor.at(self.keys, cell, digests)
+            np.bitwise_xor.at(self.checks, cell, check)
+
+    def peel(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(digests, their sets, sets that got stuck); takes out every digest that is alone in a cell, until none is."""
+        owner = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        found, of = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        while True:
+            alone = np.flatnonzero(np.abs(self.counts) == 1)
+            alone = alone[mix(self.keys[alone]) == self.checks[alone]]
+            if not len(alone):
+                break
+            # a digest can be alone in several of its cells
+            alone = alone[np.unique(self.keys[alone] + mix(owner[alone].astype(np.uint64)), return_index=True)[1]]
+            found.append(self.keys[alone])
+            of.append(owner[alone])
+            self.add(found[-1], of[-1], -self.counts[alone])
+        stuck = np.unique(owner[(self.counts != 0) | (self.keys != 0)])
+        return np.concatenate(found), np.concatenate(of), stuck
+
+    def texts(self) -> list[str]:
+        """The cells of each set as a string."""
+        ends = np.cumsum(self.sizes)
+        return [base64.b64encode(self.counts[a:b].astype("<u4").tobytes() + self.keys[a:b].astype("<u8").tobytes()).decode()
+                for a, b in zip(ends - self.sizes, ends, strict=True)]
+
+
+def sketch(sets: list[np.ndarray], cells: int = CELLS) -> Sketches:
+    """The sketches of several sets of digests."""
+    out = Sketches.empty(np.full(len(sets), cells))
+    digests = np.concatenate([np.zeros(0, np.uint64), *sets])
+    out.add(digests, np.repeat(np.arange(len(sets)), [len(x) for x in sets]), np.ones(len(digests), np.int64))
+    return out
+
+
+def differences(pairs: list[tuple[np.ndarray, np.ndarray]], cells: int = CELLS) -> list[np.ndarray]:
+    """For each pair of versions, the digests that only one of them has, recovered from their subtracted sketches."""
+    out: list[np.ndarray] = [np.zeros(0, np.uint64)] * len(pairs)
+    left = np.arange(len(pairs))
+    while len(left):
+        a, b = sketch([pairs[k][0] for k in left], cells), sketch([pairs[k][1] for k in left], cells)
+        rest = Sketches(a.sizes, a.counts - b.counts, a.keys ^ b.keys, a.checks ^ b.checks)
+        found, of, stuck = rest.peel()
+        order = np.argsort(of, kind="stable")
+        parts = np.split(found[order], np.searchsorted(of[order], np.arange(1, len(left))))
+        for k in np.setdiff1d(np.arange(len(left)), stuck):
+            out[left[k]] = parts[k]
+        left, cells = left[stuck], cells * 4
+    return out
+
+
+def likeness(pairs: list[tuple[np.ndarray, np.ndarray]]) -> list[float]:
+    """For each pair of versions: from 0, no common passage, to 1, the same passages."""
+    return [1 - len(d) / (len(a) + len(b)) if len(a) + len(b) else 1.0
+            for (a, b), d in zip(pairs, differences(pairs), strict=True)]
 
 
 def edited(text: str, following: str) -> str:
@@ -124,12 +141,16 @@ RESULT = ("doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint stri
 _NAMES = [c.split()[0] for c in RESULT.split(", ")]
 
 
-def _result(doc_id: int | None, text: str, own: np.ndarray, following: str, next_own: np.ndarray) -> dict:
-    version = edited(text, following)
-    changed = passage_digests(version)
-    return dict(zip(_NAMES, (
-        doc_id, len(text), hashlib.sha256(version.encode("utf-8", "surrogatepass")).hexdigest(), Sketch.of(own).text(),
-        Sketch.of(changed).text(), likeness(own, changed), likeness(own, next_own)), strict=True))
+def _results(rows: list[tuple[int | None, str, np.ndarray]], following: list[tuple[str, np.ndarray]]) -> list[dict]:
+    """Results of documents (id, text, digests), each with the text and digests of the next one."""
+    versions = [edited(text, after) for (_, text, _), (after, _) in zip(rows, following, strict=True)]
+    own, changed = [r[2] for r in rows], [passage_digests(v) for v in versions]
+    columns = (
+        [r[0] for r in rows], [len(r[1]) for r in rows],
+        [hashlib.sha256(v.encode("utf-8", "surrogatepass")).hexdigest() for v in versions],
+        sketch(own).texts(), sketch(changed).texts(), likeness(list(zip(own, changed, strict=True))),
+        likeness([(a, b) for a, (_, b) in zip(own, following, strict=True)]))
+    return [dict(zip(_NAMES, row, strict=True)) for row in zip(*columns, strict=True)]
 
 
 def fingerprint_documents(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -146,23 +167,24 @@ def fingerprint_documents(documents: DataFrame, doc_id: str = "doc_id", text: st
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before = TaskContext.get().partitionId(), None
         for batch in batches:
-            out = []
-            for i, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                own = passage_digests(t)
+            for start in range(0, batch.num_rows, STEP_ROWS):
+                ids, texts = (c.slice(start, STEP_ROWS).to_pylist() for c in batch.columns)
+                rows = [(i, t, passage_digests(t)) for i, t in zip(ids, texts, strict=True)]
                 if before is None:
-                    out.append({"part": part, "head": t})
+                    yield pa.RecordBatch.from_pylist([{"part": part, "head": texts[0]}], arrow)
                 else:
-                    out.append(_result(*before, t, own))
-                before = (i, t, own)
-            yield pa.RecordBatch.from_pylist(out, arrow)
+                    rows.insert(0, before)
+                before = rows[-1]
+                yield pa.RecordBatch.from_pylist(_results(rows[:-1], [r[1:] for r in rows[1:]]), arrow)
         if before is not None:
             yield pa.RecordBatch.from_pylist([{"part": part, "doc_id": before[0], "tail": before[1]}], arrow)
 
     def join_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [_result(r["doc_id"], r["tail"], passage_digests(r["tail"]), r["following"], passage_digests(r["following"]))
-                    for r in batch.to_pylist()]
-            yield pa.RecordBatch.from_pylist(rows, pa.schema(list(arrow)[:len(_NAMES)]))
+            rows = batch.to_pylist()
+            done = _results([(r["doc_id"], r["tail"], passage_digests(r["tail"])) for r in rows],
+                            [(r["following"], passage_digests(r["following"])) for r in rows])
+            yield pa.RecordBatch.from_pylist(done, pa.schema(list(arrow)[:len(_NAMES)]))
 
     ordered = (documents.select(F.col(doc_id).cast("bigint").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
                .repartitionByRange(F.desc("id"), F.desc("text")).sortWithinPartitions(F.desc("id"), F.desc("text")))
