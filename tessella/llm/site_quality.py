@@ -32,7 +32,7 @@ from .common import land, map_batches, table
 TRAINING_ROWS = 20_000
 TERMS = 20_000
 #: least evidence for a term's weight, in standard deviations, and bounds of a weight
-CERTAIN, LEAST_WEIGHT, MOST_WEIGHT = 4.5, 1.0, 4.0
+CERTAIN, LEAST_WEIGHT, MOST_WEIGHT = 3.0, 1.0, 4.0
 QUESTIONS = ("poor", "toxic")
 _WORD = re.compile(r"\w+")
 _SHAPES = ((re.compile(r"[^\W\d_]*[a-zß-öø-ÿ][^\W\d_]*"), "a"), (re.compile(r"[^\W\d_]+"), "A"), (re.compile(r"\d+"), "0"))
