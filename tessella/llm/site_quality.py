@@ -35,7 +35,7 @@ TERMS = 20_000
 CERTAIN, LEAST_WEIGHT, MOST_WEIGHT = 3.0, 1.0, 4.0
 QUESTIONS = ("poor", "toxic")
 _WORD = re.compile(r"\w+")
-_SHAPES = ((re.compile(r"[^\W\d_]*[a-zß-öø-ÿ][^\W\d_]*"), "a"), (re.compile(r"[^\W\d_]+"), "A"), (re.compile(r"\d+"), "0"))
+_SHAPES = ((re.compile(r"[^\W\d_]*[a-zß-öø-ÿ][^\W\d_]*"), "a"), (re.compile(r"[^\W\d_a]+"), "A"), (re.compile(r"\d+"), "0"))
 
 
 def _shape(word: str) -> str:
