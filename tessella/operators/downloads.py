@@ -21,6 +21,9 @@ from pyspark.sql import types as T
 from ..functions.columns import clean_url
 from ..session import ship_package
 
+#: downloads that a task holds before it hands them on
+HELD_DOWNLOADS = 32
+
 FETCH_FIELDS = [
     T.StructField("ok", T.BooleanType()),
     T.StructField("http_code", T.IntegerType()),
@@ -31,28 +34,28 @@ FETCH_FIELDS = [
 ]
 
 
-def fetch_one(url: str | None, timeout: float, max_bytes: int) -> tuple:
+def fetch_one(url: str | None, timeout: float) -> tuple:
     """Download one URL: (ok, http_code, content_type, n_bytes, error, content); never raises."""
     if url is None or not url.strip():
         return (False, None, None, None, "no url", None)
     try:
         req = urllib.request.Request(url.strip(), headers={"User-Agent": "tessella-fetch/0.1"})
         with urllib.request.urlopen(req, timeout=timeout) as resp:
-            body = resp.read(max_bytes + 1)
+            body = resp.read()
             code = getattr(resp, "status", None) or 200
             ctype = resp.headers.get("Content-Type") if resp.headers else None
-        if len(body) > max_bytes:
-            return (False, code, ctype, len(body), "too large", None)
         return (True, code, ctype, len(body), None, body)
     except urllib.error.HTTPError as exc:
         return (False, exc.code, None, None, f"http {exc.code}", None)
     except Exception as exc:  # any network or URL failure is recorded on the row
-        return (False, None, None, None, f"{type(exc).__name__}: {exc}"[:200], None)
+        return (False, None, None, None, f"{type(exc).__name__}: {exc}", None)
+
 
+def fetch_urls(df: DataFrame, url_col: str = "url", timeout: float = 30.0, threads: int = 8) -> DataFrame:
+    """Add ok, http_code, content_type, n_bytes, error and content by downloading ``url_col``.
 
-def fetch_urls(df: DataFrame, url_col: str = "url", timeout: float = 30.0, threads: int = 8,
-               max_bytes: int = 50 * 1024 * 1024) -> DataFrame:
-    """Add ok, http_code, content_type, n_bytes, error and content by downloading ``url_col``."""
+    A task holds the contents of ``HELD_DOWNLOADS`` URLs at a time.
+    """
     ship_package(df.sparkSession)
     schema = T.StructType(list(df.schema.fields) + FETCH_FIELDS)
     cols = df.columns
@@ -60,8 +63,8 @@ def fetch_urls(df: DataFrame, url_col: str = "url", timeout: float = 30.0, threa
 
     def fetch_batches(batches):
         with ThreadPoolExecutor(max_workers=threads) as pool:
-            for pdf in batches:
-                results = list(pool.map(lambda u: fetch_one(u, timeout, max_bytes), pdf[url_col]))
+            for pdf in (b.iloc[k:k + HELD_DOWNLOADS] for b in batches for k in range(0, len(b), HELD_DOWNLOADS)):
+                results = list(pool.map(lambda u: fetch_one(u, timeout), pdf[url_col]))
                 out = pdf[cols].copy()
                 res = pd.DataFrame(results, columns=[f.name for f in FETCH_FIELDS])
                 for c in res.columns:

@@ -23,16 +23,20 @@ def with_file_parts(df: DataFrame, file_col: str = "file") -> DataFrame:
               .withColumn("n", F.regexp_extract(f, TENSOR_FILE_RE, 3)))
 
 
+def _rows_of(df: DataFrame, kind: str) -> DataFrame:
+    """Rows of the files of one kind.  Repeats are dropped on the keys that pairing joins on: one exchange serves both."""
+    rows = with_file_parts(df.filter(F.regexp_extract("file", TENSOR_FILE_RE, 1) == kind))
+    return rows.dropDuplicates(["split", "n", "row_idx"])
+
+
 def x_rows(features: DataFrame) -> DataFrame:
     """Feature rows of x files, one per (file, row_idx)."""
-    rows = features.dropDuplicates(["file", "row_idx"])
-    return with_file_parts(rows.filter(F.regexp_extract("file", TENSOR_FILE_RE, 1) == "x"))
+    return _rows_of(features, "x")
 
 
 def y_rows(labels: DataFrame) -> DataFrame:
     """Label rows of y files, one per (file, row_idx)."""
-    rows = labels.dropDuplicates(["file", "row_idx"])
-    return with_file_parts(rows.filter(F.regexp_extract("file", TENSOR_FILE_RE, 1) == "y"))
+    return _rows_of(labels, "y")
 
 
 def first_one(one_hot: Column) -> Column:
@@ -63,9 +67,18 @@ def decode_one_hot(labels: DataFrame) -> DataFrame:
 
 
 def paired(features: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs present on both sides: split, n, x_file, y_file, row_idx, values, shape, one_hot."""
-    x = x_rows(features).select("split", "n", F.col("file").alias("x_file"), "row_idx", "values", "shape")
-    y = y_rows(labels).select("split", "n", F.col("file").alias("y_file"), "row_idx", "one_hot")
+    """Pairs present on both sides, with what is known of each side.
+
+    split, n, row_idx; x_file, values, shape, n_values, bad_shape, nan; y_file, label, n_ones, label_width.
+    Labels and problems are worked out before any exchange, so no one-hot vector is shuffled, and values only
+    where they are asked for.
+    """
+    x = x_rows(features.select("file", "row_idx", "values", "shape", F.size("values").alias("n_values"),
+                               (~good_shape(F.col("shape"), F.col("values"))).alias("bad_shape"),
+                               has_nan(F.col("values")).alias("nan"))).withColumnRenamed("file", "x_file")
+    y = y_rows(labels.select("file", "row_idx", first_one(F.col("one_hot")).alias("label"),
+                             count_ones(F.col("one_hot")).alias("n_ones"),
+                             F.size("one_hot").alias("label_width"))).withColumnRenamed("file", "y_file")
     return x.join(y, ["split", "n", "row_idx"])
 
 
@@ -78,16 +91,15 @@ def pair_examples(features: DataFrame, labels: DataFrame) -> DataFrame:
 
 def quarantine_reason() -> Column:
     """The first problem of a paired row, in the order no_label, bad_shape, nan; null if valid."""
-    return (F.when(first_one(F.col("one_hot")).isNull(), F.lit("no_label"))
-             .when(~good_shape(F.col("shape"), F.col("values")), F.lit("bad_shape"))
-             .when(has_nan(F.col("values")), F.lit("nan")))
+    return (F.when(F.col("label").isNull(), F.lit("no_label"))
+             .when(F.col("bad_shape"), F.lit("bad_shape"))
+             .when(F.col("nan"), F.lit("nan")))
 
 
 def checked_pairs(features: DataFrame, labels: DataFrame) -> DataFrame:
     """Paired rows with ``reason`` (null when valid), ``label`` and ``source`` (the x file)."""
     return (paired(features, labels)
             .withColumn("reason", quarantine_reason())
-            .withColumn("label", first_one(F.col("one_hot")))
             .withColumnRenamed("x_file", "source"))
 
 
@@ -105,8 +117,8 @@ def dataset_shape(features: DataFrame, labels: DataFrame) -> DataFrame:
     """Paired rows per (split, shape): n_values, label_width and n."""
     p = paired(features, labels)
     return (p.groupBy("split", "shape")
-            .agg(F.max(F.size("values")).cast("int").alias("n_values"),
-                 F.max(F.size("one_hot")).cast("int").alias("label_width"),
+            .agg(F.max("n_values").cast("int").alias("n_values"),
+                 F.max("label_width").cast("int").alias("label_width"),
                  F.count(F.lit(1)).alias("n")))
 
 
@@ -117,10 +129,10 @@ def tensor_file_check(features: DataFrame, labels: DataFrame) -> DataFrame:
     p = paired(features, labels)
     pc = p.groupBy("split", "n").agg(
         F.count(F.lit(1)).alias("paired"),
-        F.sum(has_nan(F.col("values")).cast("long")).alias("nan_rows"),
-        F.sum((~good_shape(F.col("shape"), F.col("values"))).cast("long")).alias("bad_shape_rows"),
-        F.sum((count_ones(F.col("one_hot")) == 0).cast("long")).alias("no_label_rows"),
-        F.sum((count_ones(F.col("one_hot")) >= 2).cast("long")).alias("multi_label_rows"))
+        F.sum(F.col("nan").cast("long")).alias("nan_rows"),
+        F.sum(F.col("bad_shape").cast("long")).alias("bad_shape_rows"),
+        F.sum((F.col("n_ones") == 0).cast("long")).alias("no_label_rows"),
+        F.sum((F.col("n_ones") >= 2).cast("long")).alias("multi_label_rows"))
     out = xc.join(yc, ["split", "n"], "full").join(pc, ["split", "n"], "left")
     zero = F.lit(0).cast("bigint")
     return out.select("split", "n", *[F.coalesce(F.col(c), zero).cast("bigint").alias(c) for c in

@@ -107,10 +107,10 @@ def merge_with_weights(results: DataFrame, weights: dict[int, float], keys=CHUNK
     for shard, w in weights.items():
         pairs += [F.lit(int(shard)), F.lit(float(w))]
     weight = F.element_at(F.create_map(*pairs), F.col("shard")) if pairs else F.lit(0.0)
-    rows = trained_rows(results).withColumn("__w", weight)
+    rows = trained_rows(results).withColumn("values", _weighted(weight))
     return (rows.groupBy(*keys)
             .agg(F.count(F.lit(1)).cast("int").alias("n_shards"),
-                 vector_to_array(Summarizer.sum(_vec(), F.col("__w"))).alias("values")))
+                 vector_to_array(Summarizer.sum(_vec())).alias("values")))
 
 
 def mean_weights(results: DataFrame) -> DataFrame:
@@ -123,6 +123,11 @@ def _vec(col: str = "values") -> Column:
     return array_to_vector(F.transform(F.col(col), lambda v: v.cast("double")))
 
 
+def _weighted(weight: Column) -> Column:
+    """The deltas times their shard's weight; a sum of these is defined even where every weight is 0."""
+    return F.transform("values", lambda v: v.cast("double") * weight)
+
+
 def merge_mean(results: DataFrame, keys=(*ROUND_KEYS, *CHUNK_KEYS)) -> DataFrame:
     """Element-wise mean of the trained shards' deltas per key: n_shards, values (double)."""
     return (trained_rows(results).groupBy(*keys)
@@ -132,10 +137,11 @@ def merge_mean(results: DataFrame, keys=(*ROUND_KEYS, *CHUNK_KEYS)) -> DataFrame
 
 def merge_weighted(results: DataFrame, weights: DataFrame) -> DataFrame:
     """Element-wise sum of weight_i * delta_i per (run_id, round, tensor, chunk)."""
-    rows = trained_rows(results).join(weights.select(*SHARD_KEYS, "weight"), SHARD_KEYS)
+    rows = (trained_rows(results).join(weights.select(*SHARD_KEYS, "weight"), SHARD_KEYS)
+            .withColumn("values", _weighted(F.col("weight"))))
     return (rows.groupBy(*ROUND_KEYS, *CHUNK_KEYS)
             .agg(F.count(F.lit(1)).cast("int").alias("n_shards"),
-                 vector_to_array(Summarizer.sum(_vec(), F.col("weight"))).alias("values")))
+                 vector_to_array(Summarizer.sum(_vec())).alias("values")))
 
 
 def merge_sum(results: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ import re
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,11 +57,18 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
     return spark.read.schema(df.schema).parquet(target).select(*df.columns)
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing was written at its path yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def latest_version(spark: SparkSession, path: str) -> str | None:
     """The newest committed version under ``path``, or None when there is none."""
     try:
         files = spark.read.parquet(path).inputFiles()
-    except Exception:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return None
     versions = {m.group(1) for f in files for m in [VERSION_DIR.search(f)] if m}
     return max(versions) if versions else None
@@ -79,7 +87,9 @@ def read_newest_per_key(spark: SparkSession, path: str, keys: Sequence[str]) ->
     """Rows of every table under ``path`` (e.g. one per round), each key from its newest version."""
     try:
         rows = spark.read.parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return None
     newest = F.max("version").over(Window.partitionBy(*keys))
     return rows.withColumn("__v", newest).filter(F.col("version") == F.col("__v")).drop("__v", "version")

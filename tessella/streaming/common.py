@@ -13,10 +13,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..sources.sinks import is_missing
+
 
 def file_stream(spark: SparkSession, source: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:
     """A stream of the Parquet files landing in ``source``, oldest first."""
@@ -47,7 +50,9 @@ def latest_versions(spark: SparkSession, table: str, keys: Sequence[str], schema
     try:
         rows = spark.read.schema(T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])) \
             .parquet(table)
-    except Exception:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return spark.createDataFrame([], schema)
     newest = F.max("batch_id").over(Window.partitionBy(*keys))
     return (rows.withColumn("__newest", newest).filter(F.col("batch_id") == F.col("__newest"))

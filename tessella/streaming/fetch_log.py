@@ -1,7 +1,7 @@
 """Streaming jobs over the download attempt log as it lands (in ``logged_at`` order).
 
 * ``ingest_fetch_log``        - append-only table partitioned by attempt day; repeated
-                                deliveries dropped within a bounded watermark.
+                                deliveries are dropped on reading, however late they come.
 * ``stream_fetch_outcomes``   - per-image current outcome, upserted each micro-batch.
 * ``stream_class_fill``       - per-class attempted / usable counts, recomputed for the
                                 classes a micro-batch touched.
@@ -19,21 +19,20 @@ from ..operators import curation as C
 from ..sources.tables import FETCH_LOG_SCHEMA
 from .common import file_stream, latest_versions, run_to_end, write_version
 
-#: repeated deliveries are exact copies (same logged_at); this bounds the dedupe state
-DEDUPE_DELAY = "1 hour"
-
 INGESTED_SCHEMA = T.StructType(list(FETCH_LOG_SCHEMA.fields) + [T.StructField("day", T.DateType())])
 
 
 def ingest_fetch_log(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
-    """Append each attempt once, status trimmed and lower-cased, partitioned by UTC attempt day."""
+    """Append every delivery, status trimmed and lower-cased, partitioned by UTC attempt day; return each attempt once.
+
+    Repeated deliveries are exact copies, so they lie in the same day and any one of them will do.
+    """
     stream = file_stream(spark, source, FETCH_LOG_SCHEMA)
-    clean = (stream.withWatermark("logged_at", DEDUPE_DELAY)
-             .dropDuplicatesWithinWatermark(["attempt_id"])
-             .withColumn("status", status_norm("status"))
+    clean = (stream.withColumn("status", status_norm("status"))
              .withColumn("day", utc_date("attempted_at")))
     run_to_end(clean.writeStream.format("parquet").partitionBy("day").outputMode("append"), checkpoint, out)
-    return spark.read.schema(INGESTED_SCHEMA).parquet(out).select(*[f.name for f in INGESTED_SCHEMA.fields])
+    return spark.read.schema(INGESTED_SCHEMA).parquet(out).select(
+        *[f.name for f in INGESTED_SCHEMA.fields]).dropDuplicates(["day", "attempt_id"])
 
 
 OUTCOME_SCHEMA = T.StructType([
