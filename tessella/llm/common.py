@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,7 +60,20 @@ def land(df: DataFrame, name: str) -> DataFrame:
     path = fresh_folder(spark, name)
     with session_settings(spark, LANDING):
         df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    landed = spark.read.schema(df.schema).parquet(path)
+    _folders[landed] = path
+    return landed
+
+
+#: folders that ``land`` made in this process, by the table it returned
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def discard(*landed: DataFrame) -> None:
+    """Delete the files of tables that ``land`` returned, once nothing will read them again."""
+    for df in landed:
+        folder = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(_folders.pop(df))
+        folder.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .byte_hash import SubstringHash, mix
-from .common import land, map_batches, row_key, table
+from .common import discard, land, map_batches, row_key, table
 
 MIN_WORDS = 5
 
@@ -110,7 +110,7 @@ def _edited(rows: DataFrame, distinct: DataFrame) -> DataFrame:
     halves = distinct.select("line", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a <> b")
     close = halves.join(shared, "half").select("line").distinct()
-    near = land(_neighbourhood(rows, distinct.join(close, "line").select("line", "first.*")), "deletions")
+    near = _neighbourhood(rows, distinct.join(close, "line").select("line", "first.*"))
     order = F.struct("doc_id", "row", "number")
     by_key, by_place = Window.partitionBy("key"), Window.partitionBy("key", "place")
     whole, shorter = F.when(F.col("place") < 0, order), F.when(F.col("place") >= 0, order)
@@ -125,11 +125,13 @@ def removed_lines(rows: DataFrame) -> DataFrame:
     lines = land(_line_table(rows), "lines")
     distinct = land(lines.groupBy("line").agg(F.min(F.struct("doc_id", "row", "number")).alias("first"),
                                               F.first("halves").alias("halves")), "distinct-lines")
-    edited = land(_edited(rows, distinct), "edited-lines").withColumn("edited", F.lit(True))
-    known = distinct.select("line", "first").join(edited, "line", "left")
+    edited = land(_edited(rows, distinct), "edited-lines")
+    known = distinct.select("line", "first").join(edited.withColumn("edited", F.lit(True)), "line", "left")
     late = F.struct("doc_id", "row", "number") > F.col("first")
-    return (lines.select("row", "doc_id", "number", "line").join(known, "line").where(late | F.col("edited"))
-            .groupBy("row").agg(F.collect_set("number").alias("removed")))
+    removed = land(lines.select("row", "doc_id", "number", "line").join(known, "line").where(late | F.col("edited"))
+                   .groupBy("row").agg(F.collect_set("number").alias("removed")), "removed-lines")
+    discard(lines, distinct, edited)
+    return removed
 
 
 def dedupe_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -137,7 +139,7 @@ def dedupe_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "text
     row = row_key(doc_id, text)
     rows = documents.where(F.col(text).isNotNull()).select(
         row.alias("row"), F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
-    removed = land(removed_lines(rows), "removed-lines").withColumnRenamed("row", "__row")
+    removed = removed_lines(rows).withColumnRenamed("row", "__row")
     lines = F.split(F.col(text), "\n", -1)
     left = F.array_join(F.filter(lines, lambda _, k: ~F.array_contains("__removed", k)), "\n")
     joined = documents.withColumn("__row", row).join(removed.withColumnRenamed("removed", "__removed"), "__row", "left")

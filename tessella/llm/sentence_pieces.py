@@ -30,8 +30,8 @@ from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 from .common import map_batches, table
 
 MARK = "▁"
-#: distinct words whose ids a task keeps, about 100 MB
-KEPT_WORDS = 500_000
+#: distinct words whose ids a task keeps, about 50 MB
+KEPT_WORDS = 200_000
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 
