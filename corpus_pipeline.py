@@ -35,16 +35,20 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates: the one with the least id."""
-    first = land(near_duplicates(docs).where("first").select(F.col("row").alias("__row")).distinct(), "first-of-class")
-    return (docs.withColumn("__row", row_key("doc_id", "text")).join(first, "__row", "left_semi")
-            .dropDuplicates(["__row"]).select(docs.columns))
+    first = land(near_duplicates(docs).where("first").groupBy(F.col("row").alias("__row"))
+                 .agg((F.count(F.lit(1)) > 1).alias("repeats")), "first-of-class")
+    keyed = docs.withColumn("__row", row_key("doc_id", "text"))
+    once = keyed.join(first.where("not repeats").hint("shuffle_hash"), "__row", "left_semi")
+    # only rows that are there several times need a comparison of whole rows
+    repeated = keyed.join(first.where("repeats"), "__row", "left_semi").dropDuplicates(["__row"])
+    return once.unionByName(repeated).select(docs.columns)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat every document as often as the mix of sources takes it; those that it never takes go."""
     passes = land(mix_sources(docs).where("passes > 0").groupBy(F.col("row").alias("__row"))
                   .agg(F.max("passes").alias("__passes")), "passes")
-    return (docs.withColumn("__row", row_key("doc_id", "text")).join(passes, "__row")
+    return (docs.withColumn("__row", row_key("doc_id", "text")).join(passes.hint("shuffle_hash"), "__row")
             .withColumn("__pass", F.explode(F.sequence(F.lit(1), F.col("__passes").cast("int")))).select(docs.columns))
 
 

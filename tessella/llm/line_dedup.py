@@ -101,7 +101,7 @@ def _neighbourhood(rows: DataFrame, lines: DataFrame) -> DataFrame:
                         "row": np.full(n, w["row"]), "number": np.full(n, w["number"], np.int32)})
 
     by_text = lines.groupBy("row").agg(F.collect_list(F.struct("number", "line", "doc_id", "row")).alias("wanted"))
-    return map_batches(rows.join(by_text, "row").select("text", "wanted"), emit,
+    return map_batches(rows.join(by_text.hint("shuffle_hash"), "row").select("text", "wanted"), emit,
                        "key bigint, place int, line bigint, doc_id bigint, row bigint, number int")
 
 
@@ -142,7 +142,8 @@ def dedupe_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "text
     removed = removed_lines(rows).withColumnRenamed("row", "__row")
     lines = F.split(F.col(text), "\n", -1)
     left = F.array_join(F.filter(lines, lambda _, k: ~F.array_contains("__removed", k)), "\n")
-    joined = documents.withColumn("__row", row).join(removed.withColumnRenamed("removed", "__removed"), "__row", "left")
+    joined = documents.withColumn("__row", row).join(
+        removed.withColumnRenamed("removed", "__removed").hint("shuffle_hash"), "__row", "left")
     count = F.when(F.col(text).isNull(), 0).otherwise(F.size(lines)).cast("bigint")
     return (joined.withColumn("n_lines", count)
             .withColumn("n_removed", F.greatest(F.size("__removed"), F.lit(0)).cast("bigint"))

@@ -209,7 +209,7 @@ def _with_shingles(rows: DataFrame, units: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(sets, pa.binary())], names)
 
     names = ["unit", "low", "high", "side", "row", "copies", "shingles"]
-    return map_batches(rows.join(units, "row").select("text", *names[:-1]), compute,
+    return map_batches(rows.join(units.hint("shuffle_hash"), "row").select("text", *names[:-1]), compute,
                        "unit bigint, low int, high int, side int, row bigint, copies bigint, shingles binary")
 
 
