@@ -14,14 +14,18 @@ from pyspark.sql import functions as F
 DEFAULT_SEED = 1234
 
 
+def seeded_digest(tag: str, key: Column | str, seed: int = DEFAULT_SEED) -> Column:
+    """md5("<seed>:<tag>:<key>") in lower-case hex."""
+    key = F.col(key) if isinstance(key, str) else key
+    return F.md5(F.concat(F.lit(f"{seed}:{tag}:"), key.cast("string")))
+
+
 def seeded_hash(tag: str, key: Column | str, seed: int = DEFAULT_SEED) -> Column:
     """A uniform 60-bit integer from md5("<seed>:<tag>:<key>"), as bigint.
 
     ``tag`` separates independent draws (e.g. "class", "quota", "row").
     """
-    key = F.col(key) if isinstance(key, str) else key
-    digest = F.md5(F.concat(F.lit(f"{seed}:{tag}:"), key.cast("string")))
-    return F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")
+    return F.conv(F.substring(seeded_digest(tag, key, seed), 1, 15), 16, 10).cast("bigint")
 
 
 def duck_seeded_hash(tag: str, key_sql: str, seed: int = DEFAULT_SEED) -> str:

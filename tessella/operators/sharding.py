@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import DEFAULT_SEED, seeded_hash
+from ..functions.columns import DEFAULT_SEED, seeded_digest, seeded_hash
 from .ordering import hash_bucket, ordinal_within
 
 
@@ -37,10 +37,9 @@ def shuffle_ordinal(examples: DataFrame, seed: int = DEFAULT_SEED, name: str = "
                     total: int | None = None) -> DataFrame:
     """A seeded uniformly random permutation 0..N-1, independent of partitioning."""
     n = total if total is not None else examples.count()
-    h = seeded_hash("shuffle", example_key(), seed)
-    keyed = examples.withColumn("__h", h)
-    return ordinal_within(keyed, [], hash_bucket(F.col("__h"), n), [F.col("__h"), *file_order()], name) \
-        .drop("__h")
+    keyed = examples.withColumn("__digest", seeded_digest("shuffle", example_key(), seed))
+    bucket = hash_bucket(seeded_hash("shuffle", example_key(), seed), n)
+    return ordinal_within(keyed, [], bucket, ["__digest", *file_order()], name).drop("__digest")
 
 
 def shard_by_label(examples: DataFrame, n: int = 8) -> DataFrame:

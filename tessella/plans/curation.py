@@ -316,18 +316,16 @@ def shared_urls_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """URLs listed under more than one image id: each would be downloaded more than once.
 
     URLs compare after trimming surrounding white space; empty URLs are left out.
-    One row per such URL: url, ids (distinct ids, ascending), n_ids.
+    One row per such URL and id, with the number of ids that share the URL.
     """
     index = _index(spark, data_dir).select("id", clean_url("url").alias("url")) \
         .filter(F.col("url").isNotNull() & F.col("id").isNotNull())
     pairs = index.distinct()
     multi = pairs.groupBy("url").agg(F.count(F.lit(1)).alias("n_ids")).filter(F.col("n_ids") >= 2)
-    return (pairs.join(multi, "url", "left_semi").groupBy("url")
-            .agg(F.array_sort(F.collect_list("id")).alias("ids"))
-            .withColumn("n_ids", F.size("ids").cast("int")))
+    return pairs.join(multi, "url").select("url", "id", "n_ids")
 
 
 SHARED_URLS_SQL = (
     "with p as (select distinct id, " + CLEAN_URL_SQL.format(c="url") + " as url from image_index "
-    "where id is not null) select url, list_sort(list(id)) as ids, cast(count(*) as integer) as n_ids "
-    "from p where url is not null group by url having count(*) >= 2")
+    "where id is not null) select url, id, count(*) over (partition by url) as n_ids "
+    "from p where url is not null qualify n_ids >= 2")

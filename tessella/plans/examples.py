@@ -239,6 +239,28 @@ def shard_examples_job(spark: SparkSession, data_dir: str, mode: str = "label")
 SHARD_EXAMPLES_SQL = SHARD_BY_LABEL_SQL
 
 
+# --- shard_examples_even ---------------------------------------------------------------------------------
+def shard_examples_even_job(spark: SparkSession, data_dir: str, n: int = N_SHARDS,
+                            seed: int = DEFAULT_SEED) -> DataFrame:
+    """Shuffle the valid train examples and cut them into shards of near-equal size, each a fair mix of classes.
+
+    The order is that of the MD5 digests of '<seed>:shuffle:<source>:<row_idx>', so labels have no say in it.
+    The sharded set is stored partitioned by shard.
+    """
+    path = job_path(spark, data_dir, "shard_examples_even")
+    examples = write_table(valid_train(spark, data_dir).select("source", "row_idx", "label"), f"{path}/valid")
+    total = examples.count()
+    sharded = SH.shard_evenly(SH.shuffle_ordinal(examples, seed, total=total), n, total=total)
+    return write_table(sharded.select("source", "row_idx", "label", "ordinal", "shard"), f"{path}/examples",
+                       partition_by=["shard"])
+
+
+SHARD_EXAMPLES_EVEN_SQL = (
+    f"with {TRAIN_CTE}, o as (select source, row_idx, label, row_number() over (order by "
+    f"md5('{DEFAULT_SEED}:shuffle:' || {SHUFFLE_KEY_SQL}), source, row_idx) - 1 as ordinal, count(*) over () as total "
+    f"from tr) select source, row_idx, label, ordinal, cast((ordinal * {N_SHARDS}) // total as integer) as shard from o")
+
+
 # --- shard_label_skew ----------------------------------------------------------------------------------
 def shard_label_skew_job(spark: SparkSession, data_dir: str, n: int = N_SHARDS) -> DataFrame:
     """How non-identically distributed label shards and unshuffled even shards are."""

@@ -129,7 +129,7 @@ def approx_fetch_size_quantiles_job(spark: SparkSession, data_dir: str, accuracy
                     F.col("__q")[2].alias("p99")))
 
 
-def approx_distinct_urls_by_host_job(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_urls_by_host_job(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
     """Estimated distinct trimmed URLs per host in the index."""
     index = read_table(spark, data_dir, "image_index").select("url")
     rows = index.filter(clean_url("url").isNotNull())

@@ -7,7 +7,9 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import DEFAULT_SEED
 from ..operators import merge as M
+from ..operators.models import new_model
 from ..session import job_path
 from ..sources.checkpoint import load_model, save_model, training_config
 from ..sources.sinks import write_table
@@ -278,6 +280,15 @@ ROUND_PROGRESS_SQL = (
     "join rw on rw.run_id = sh.run_id and rw.round = sh.round group by sh.run_id, sh.round")
 
 
+# --- new_model -----------------------------------------------------------------------------------------
+def new_model_job(spark: SparkSession, data_dir: str, hidden: tuple[int, ...] = (256, 256), n_classes: int = 1066,
+                  seed: int = DEFAULT_SEED) -> DataFrame:
+    """Put an untrained head on the model's frozen extractor and save it as a checkpoint to start training from."""
+    path = job_path(spark, data_dir, "new_model")
+    save_model(new_model(_weights(spark, data_dir), hidden, n_classes, seed), training_config(), path)
+    return load_model(spark, path)[0]
+
+
 # --- model_checkpoint_roundtrip ----------------------------------------------------------------------
 def model_checkpoint_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the model's weights with its training configuration, load them back unchanged."""

@@ -21,6 +21,7 @@ CASES = [
     (XP.assign_batches_job, XP.ASSIGN_BATCHES_SQL),
     (XP.trainable_shards_job, XP.TRAINABLE_SHARDS_SQL),
     (XP.shard_examples_job, XP.SHARD_EXAMPLES_SQL),
+    (XP.shard_examples_even_job, XP.SHARD_EXAMPLES_EVEN_SQL),
     (XP.shard_label_skew_job, XP.SHARD_LABEL_SKEW_SQL),
     (XP.tensor_files_roundtrip_job, XP.TENSOR_FILES_ROUNDTRIP_SQL),
 ]
