@@ -16,7 +16,7 @@ from ..functions.columns import (DEFAULT_SEED, clean_url, duck_seeded_hash, duck
 from ..operators import curation as C
 from ..session import job_path
 from ..sources.index import read_index
-from ..sources.sinks import write_table
+from ..sources.sinks import write_by_folder, write_table
 from ..sources.tables import read_table
 
 MIN_COUNT = 50
@@ -299,7 +299,7 @@ def ingest_image_index(index: DataFrame, out_dir: str) -> DataFrame:
     the same rows, since cleaning is idempotent.
     """
     write_table(C.quarantine_index(index), f"{out_dir}/quarantine")
-    return write_table(C.clean_index(index), f"{out_dir}/index", partition_by=["landmark_id"], read_back=False)
+    return write_by_folder(C.clean_index(index), f"{out_dir}/index", "landmark_id")
 
 
 def ingest_image_index_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,7 +108,12 @@ def job_path(spark: SparkSession, data_dir: str, job: str, *parts: str) -> str:
 
 
 def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python code on a local filesystem can open the path."""
+    """Strip a ``file:`` scheme so Python code on a local or mounted filesystem can open the path.
+
+    Any other scheme is an error: each executor would otherwise write to a folder of its own.
+    """
+    if not is_local_fs(path):
+        raise ValueError(f"{path} is not on a local or mounted filesystem")
     if path.startswith("file://"):
         return path[len("file://"):]
     if path.startswith("file:"):
@@ -118,7 +123,7 @@ def local_path(path: str) -> str:
 
 def is_local_fs(path: str) -> bool:
     """True for paths on a local (or mounted) filesystem."""
-    return "://" not in path or path.startswith("file:")
+    return path.startswith("file:") or ":/" not in path
 
 
 def ensure_dir(path: str) -> None:

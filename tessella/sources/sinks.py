@@ -57,6 +57,17 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
     return spark.read.schema(df.schema).parquet(target).select(*df.columns)
 
 
+def write_by_folder(df: DataFrame, path: str, folder_column: str) -> DataFrame:
+    """Write ``df`` once as plain files and, from those, with one folder per value of ``folder_column``.
+
+    The plain copy at ``<path>-rows`` is returned: listing and opening thousands of small files costs more
+    than a second copy, and nothing that led to ``df`` runs again.
+    """
+    rows = write_table(df, f"{path.rstrip('/')}-rows")
+    write_table(rows, path, partition_by=[folder_column], read_back=False)
+    return rows
+
+
 def is_missing(error: AnalysisException) -> bool:
     """Whether a read failed because nothing was written at its path yet."""
     return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
