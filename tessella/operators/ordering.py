@@ -11,8 +11,8 @@ the job.  ``ordinal_within`` splits every group into ordered sub-ranges ("bucket
 
 The caller supplies a bucket column that is ordered consistently with the order
 columns (a file name for file order, the top bits of a uniform hash for a random
-order), so the result is the exact rank within the group.  Without groups and with
-very many buckets, step 2 is itself distributed (``exclusive_prefix_sum``).
+order), so the result is the exact rank within the group.  Without groups, step 2 is
+itself distributed (``exclusive_prefix_sum``).
 """
 
 from __future__ import annotations
@@ -28,8 +28,6 @@ from ..sources.sinks import write_table
 
 #: rows a single (group, bucket) sort is meant to hold
 DEFAULT_BUCKET_ROWS = 200_000
-#: above this many buckets, the offsets of an ungrouped ordinal are a distributed prefix sum
-PREFIX_SUM_BUCKETS = 1_000_000
 
 
 def hash_bucket(hash_col: Column | str, expected_rows: int,
@@ -90,12 +88,10 @@ def ordinal_within(df: DataFrame, group_cols: Sequence[str], bucket: Column,
     if group_cols:
         w = Window.partitionBy(*group_cols).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
         offsets = counts.select(*group_cols, b, F.coalesce(F.sum("__n").over(w), F.lit(0)).alias("__off"))
-    elif counts.count() > PREFIX_SUM_BUCKETS:
-        # many buckets (e.g. one per tensor file of a huge input): no single task sorts them all
-        offsets = exclusive_prefix_sum(counts, b, "__n", "__off").select(b, "__off")
     else:
-        w = Window.orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-        offsets = counts.select(b, F.coalesce(F.sum("__n").over(w), F.lit(0)).alias("__off"))
+        # there may be very many buckets (e.g. one per tensor file): no single task sorts them all
+        counts = write_table(counts, work_path(df.sparkSession, "prefix_sums", "counts"))
+        offsets = exclusive_prefix_sum(counts, b, "__n", "__off").select(b, "__off")
     rn = F.row_number().over(Window.partitionBy(*group_cols, b).orderBy(*order_cols))
     ranked = with_bucket.withColumn("__rn", rn)
     out = ranked.join(offsets, on=[*group_cols, b], how="inner")

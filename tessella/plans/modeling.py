@@ -451,9 +451,11 @@ def image_feature_udf(model_bc, onnx_path: str | None = None, size: int = 224, g
 def extract_pretrained_features_job(spark: SparkSession, data_dir: str, onnx_path: str | None = None) -> DataFrame:
     """Every decodable stored image, resized to 224 x 224, through a frozen extractor; written by split."""
     from ..operators import store as S
+    from .store import image_contents
 
+    contents = image_contents(spark, data_dir)
     S.limit_arrow_batches(spark, 64)
-    files = S.parse_store(read_table(spark, data_dir, "image_files")).filter(F.col("is_image"))
+    files = S.parse_store(contents).filter(F.col("is_image"))
     bc = SC.broadcast_model(spark, SC.load_model(read_table(spark, data_dir, "model_weights")))
     feats = files.select(F.col("root").alias("split"), "landmark_id", "id", "path",
                          image_feature_udf(bc, onnx_path)(F.col("content")).alias("features"))

@@ -12,13 +12,16 @@ from __future__ import annotations
 import datetime as dt
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from pyarrow.fs import FileSystem
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import is_local_fs, local_path
+
 VERSION_DIR = re.compile(r"/version=([^/]+)/")
 
 
@@ -68,6 +71,29 @@ def write_by_folder(df: DataFrame, path: str, folder_column: str) -> DataFrame:
     return rows
 
 
+def file_system(folder: str) -> tuple[FileSystem, str]:
+    """The storage that ``folder`` lies on and its path there; an error when tasks cannot write to it."""
+    return FileSystem.from_uri(local_path(folder) if is_local_fs(folder) else re.sub("^s3[an]:", "s3:", folder))
+
+
+def file_writer(folder: str) -> Callable[[str, bytes], None]:
+    """For use in tasks: a function that writes one file, by its name below ``folder``.
+
+    A file gets its name once it is complete, so a stopped task leaves no partial file and a retried one replaces its own.
+    """
+    store, root = file_system(folder)
+
+    def write(name: str, content: bytes) -> None:
+        parent, _, base = f"{root}/{name}".rpartition("/")
+        store.create_dir(parent, recursive=True)
+        part = f"{parent}/.{base}.{uuid.uuid4().hex}"
+        with store.open_output_stream(part, compression=None) as out:
+            out.write(content)
+        store.move(part, f"{parent}/{base}")
+
+    return write
+
+
 def is_missing(error: AnalysisException) -> bool:
     """Whether a read failed because nothing was written at its path yet."""
     return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")

@@ -59,7 +59,6 @@ def test_distributed_offsets_give_the_same_ordinals(spark, duck, monkeypatch):
     from tessella.operators import ordering
     from tessella.plans import examples as XP
 
-    monkeypatch.setattr(ordering, "PREFIX_SUM_BUCKETS", 0)
     monkeypatch.setattr(ordering, "DEFAULT_BUCKET_ROWS", 1)
     d = sf_dir("sf0.1")
     assert_same_as_sql(XP.shard_evenly_job(spark, d), duck, XP.SHARD_EVENLY_SQL, d)
@@ -71,12 +70,12 @@ def test_distributed_offsets_give_the_same_ordinals(spark, duck, monkeypatch):
 def test_ungrouped_ordinal_with_distributed_offsets(spark, values, width):
     from tessella.operators import ordering
 
-    old = (ordering.PREFIX_SUM_BUCKETS, ordering.DEFAULT_BUCKET_ROWS)
-    ordering.PREFIX_SUM_BUCKETS, ordering.DEFAULT_BUCKET_ROWS = 0, 3
+    old = ordering.DEFAULT_BUCKET_ROWS
+    ordering.DEFAULT_BUCKET_ROWS = 3
     try:
         df = spark.createDataFrame([(v,) for v in values], "v int")
         got = {r["v"]: r["ordinal"] for r in
                ordinal_within(df, [], F.floor(F.col("v") / width), [F.col("v")]).collect()}
     finally:
-        ordering.PREFIX_SUM_BUCKETS, ordering.DEFAULT_BUCKET_ROWS = old
+        ordering.DEFAULT_BUCKET_ROWS = old
     assert got == {v: i for i, v in enumerate(sorted(values))}
