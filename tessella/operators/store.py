@@ -100,8 +100,10 @@ RESIZED_TYPE = T.StructType([
 ])
 
 
-def _resize_udf(height: int, width: int, as_png: bool = False, as_floats: bool = False):
+def _resize_udf(height: int, width: int, as_png: bool = False, as_floats: bool = False,
+                method: str = "nearest"):
     ship_package()
+    resized = IMG.RESIZE_METHODS[method]
     if as_floats:
         rtype = T.StructType([T.StructField("features", T.ArrayType(T.FloatType())),
                               T.StructField("reason", T.StringType())])
@@ -117,7 +119,7 @@ def _resize_udf(height: int, width: int, as_png: bool = False, as_floats: bool =
                 reason = d.reason if not d.ok else f"{d.kind} pixels are not decoded"
                 rows.append((None, None, None, reason) if not as_floats else (None, reason))
                 continue
-            rgb = IMG.resize_nearest(IMG.to_rgb(d.pixels), height, width)
+            rgb = resized(IMG.to_rgb(d.pixels), height, width)
             if as_floats:
                 rows.append((rgb.reshape(-1).astype("float32").tolist(), None))
             else:
@@ -132,14 +134,14 @@ def _resize_udf(height: int, width: int, as_png: bool = False, as_floats: bool =
     return resize
 
 
-def resized_pixels(content: Column, height: int = 224, width: int = 224) -> Column:
+def resized_pixels(content: Column, height: int = 224, width: int = 224, method: str = "nearest") -> Column:
     """struct(height, width, data: RGB bytes row by row, reason: why not, when not decodable)."""
-    return _resize_udf(height, width)(content)
+    return _resize_udf(height, width, method=method)(content)
 
 
-def resized_png(content: Column, height: int = 224, width: int = 224) -> Column:
+def resized_png(content: Column, height: int = 224, width: int = 224, method: str = "nearest") -> Column:
     """struct(height, width, data: a PNG file of the resized RGB image, reason)."""
-    return _resize_udf(height, width, as_png=True)(content)
+    return _resize_udf(height, width, as_png=True, method=method)(content)
 
 
 def resized_features(content: Column, height: int = 4, width: int = 4) -> Column:
