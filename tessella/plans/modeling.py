@@ -36,7 +36,7 @@ N_SHARDS = 8
 WEIGHTINGS = {"mean": None, "acc": (1, 0), "size": (0, 1), "both": (1, 1)}
 
 
-def _run_key(spark: SparkSession, data_dir: str, *params,
+def run_key(spark: SparkSession, data_dir: str, *params,
              tables: tuple[str, ...] = ("feature_rows", "label_rows", "model_weights")) -> str:
     """Names a run by the rows of its inputs, its parameters and the code version.
 
@@ -228,7 +228,7 @@ def fit_sync(train: DataFrame, test: DataFrame, sizes: DataFrame, weights: DataF
 
 def federated_training_sync_job(spark: SparkSession, data_dir: str, rounds: int = 20) -> DataFrame:
     """Synchronous federated rounds over 8 label shards, merged by accuracy share, scored each round."""
-    out = work_path(spark, "federated_training_sync", _run_key(spark, data_dir, rounds))
+    out = work_path(spark, "federated_training_sync", run_key(spark, data_dir, rounds))
     train, test, sizes, w = prepare_training(spark, data_dir, f"{out}/data", "label")
     return fit_sync(train, test, sizes, w, f"{out}/fit", rounds).select("round", "n", "loss", "accuracy")
 
@@ -236,7 +236,7 @@ def federated_training_sync_job(spark: SparkSession, data_dir: str, rounds: int
 # --- train_shards ---------------------------------------------------------------------------------------------
 def train_shards_job(spark: SparkSession, data_dir: str, batch_size: int = 128) -> DataFrame:
     """One round of local training per label shard: delta, last-epoch accuracy and size per chunk."""
-    out = work_path(spark, "train_shards", _run_key(spark, data_dir, batch_size))
+    out = work_path(spark, "train_shards", run_key(spark, data_dir, batch_size))
     train, _, sizes, w = prepare_training(spark, data_dir, f"{out}/data", "label")
     cfg = TR.LocalTraining(batch_size)
     model = SC.load_model(w)
@@ -285,7 +285,7 @@ def fit_additive_epochs(train: DataFrame, sizes: DataFrame, weights: DataFrame,
 
 def federated_training_async_job(spark: SparkSession, data_dir: str, epochs: int = 20) -> DataFrame:
     """Additive rounds: every label shard trains one epoch from shared weights, all deltas added unscaled."""
-    out = work_path(spark, "federated_training_async", _run_key(spark, data_dir, epochs))
+    out = work_path(spark, "federated_training_async", run_key(spark, data_dir, epochs))
     train, _, sizes, w = prepare_training(spark, data_dir, f"{out}/data", "label")
     final = fit_additive_epochs(train, sizes, w, f"{out}/fit", epochs)
     save_model(final, training_config("asynchronous", "epoch", N_SHARDS, 32), f"{out}/final")
@@ -319,7 +319,7 @@ def fit_additive_batches(train: DataFrame, sizes: DataFrame, weights: DataFrame,
 
 def federated_training_async_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Additive per-batch rounds over label shards in file order, no validation rows."""
-    out = work_path(spark, "federated_training_async_batch", _run_key(spark, data_dir))
+    out = work_path(spark, "federated_training_async_batch", run_key(spark, data_dir))
     train, _, sizes, w = prepare_training(spark, data_dir, f"{out}/data", "label", validation_split=0.0)
     final = fit_additive_batches(train, sizes, w, f"{out}/fit")
     save_model(final, training_config("asynchronous", "batch", N_SHARDS, 32), f"{out}/final")
@@ -376,7 +376,7 @@ def fit_centralized(train: DataFrame, test: DataFrame, weights: DataFrame, out_d
 
 def centralized_training_job(spark: SparkSession, data_dir: str, epochs: int = 50) -> DataFrame:
     """The single-learner baseline: all valid train examples, 50 epochs of batch 256, scored each epoch."""
-    out = work_path(spark, "centralized_training", _run_key(spark, data_dir, epochs))
+    out = work_path(spark, "centralized_training", run_key(spark, data_dir, epochs))
     train, test, _, w = prepare_training(spark, data_dir, f"{out}/data", "single", validation_split=0.0)
     return fit_centralized(train, test, w, f"{out}/fit", epochs)
 
@@ -384,7 +384,7 @@ def centralized_training_job(spark: SparkSession, data_dir: str, epochs: int = 5
 # --- sharding study -----------------------------------------------------------------------------------------
 def sharding_study_job(spark: SparkSession, data_dir: str, rounds: int = 20) -> DataFrame:
     """Held-out accuracy of synchronous training under label and shuffled-even sharding, four merges each."""
-    out = work_path(spark, "sharding_study", _run_key(spark, data_dir, rounds))
+    out = work_path(spark, "sharding_study", run_key(spark, data_dir, rounds))
     rows = []
     for sharding in ("label", "even"):
         train, test, sizes, w = prepare_training(spark, data_dir, f"{out}/data/{sharding}", sharding)
@@ -459,7 +459,7 @@ def extract_pretrained_features_job(spark: SparkSession, data_dir: str, onnx_pat
     bc = SC.broadcast_model(spark, SC.load_model(read_table(spark, data_dir, "model_weights")))
     feats = files.select(F.col("root").alias("split"), "landmark_id", "id", "path",
                          image_feature_udf(bc, onnx_path)(F.col("content")).alias("features"))
-    out = work_path(spark, "extract_pretrained_features", _run_key(spark, data_dir, onnx_path, tables=("image_files", "model_weights")))
+    out = work_path(spark, "extract_pretrained_features", run_key(spark, data_dir, onnx_path, tables=("image_files", "model_weights")))
     return write_table(feats.filter(F.col("features").isNotNull()), out, partition_by=["split"])
 
 

@@ -43,5 +43,5 @@ def test_a_run_is_named_by_the_rows_of_its_input(spark, tmp_path):
     keys = []
     for n in (1, 2):
         rows.limit(1).union(rows.where(f"{n} = 2")).write.mode("overwrite").parquet(str(tmp_path / "t.parquet"))
-        keys += [modeling._run_key(spark, str(tmp_path), 5, tables=("t",)) for _ in range(2)]
+        keys += [modeling.run_key(spark, str(tmp_path), 5, tables=("t",)) for _ in range(2)]
     assert keys[0] == keys[1] != keys[2] == keys[3]
