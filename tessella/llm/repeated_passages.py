@@ -11,6 +11,9 @@ its digits so far:
 2. Occurrences whose whole surroundings are equal form one class.  All suffixes of a class with two
    or more members are repeated.  Where an anchor occurs in several classes, one member of each sends its
    surroundings, and their suffixes are sorted by further digits of ``DIGIT`` bytes, up to ``window``.
+3. An anchor with more than ``STEP_ROWS`` classes, such as a sentence that a large part of the corpus shares, is spread
+   over all tasks: its suffixes are counted by the hash of what ``NEAR`` neighbouring ones have in common, then
+   those seen twice by the hash of the whole window.
 
 Since a class counts once, thousands of copies of a text cost no more than two.  Windows overlap when they share
 an anchor, so what an occurrence removes is one span.
@@ -30,13 +33,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .byte_hash import SubstringHash, mix
-from .common import land, map_batches, row_key, table
+from .common import discard, land, map_batches, row_key, table
 
 WINDOW = 200
 GRAM = 64
 DIGIT = 50
-#: surroundings that one step of a task sorts together, unless one anchor has more
+#: surroundings that one step of a task sorts together; anchors with more are spread over tasks
 STEP_ROWS = 4_000
+#: neighbouring suffixes that the first count of a spread anchor takes together
+NEAR = 35
 
 
 def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
@@ -64,6 +69,12 @@ def anchors(text: bytes, window: int = WINDOW) -> tuple[np.ndarray, ...]:
     return at, before, after, grams[at].view(np.int64), mix(around).view(np.int64)
 
 
+def _padded_sums(before: np.ndarray, after: np.ndarray, around: list[bytes], reach: int) -> SubstringHash:
+    """Hashes over surroundings laid out so that every anchor begins at ``reach``."""
+    padded = b"".join(bytes(reach - b) + t + bytes(reach - a) for b, a, t in zip(before, after, around, strict=True))
+    return SubstringHash(np.frombuffer(padded, np.uint8).reshape(len(around), -1))
+
+
 def repeated_offsets(keys: np.ndarray, before: np.ndarray, after: np.ndarray, around: list[bytes],
                      window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
     """For each surroundings: the least and greatest distance from a repeated suffix to the anchor, or -1.
@@ -72,8 +83,7 @@ def repeated_offsets(keys: np.ndarray, before: np.ndarray, after: np.ndarray, ar
     to another one over the whole window.
     """
     reach = window - GRAM
-    padded = b"".join(bytes(reach - b) + t + bytes(reach - a) for b, a, t in zip(before, after, around, strict=True))
-    sums = SubstringHash(np.frombuffer(padded, np.uint8).reshape(len(around), -1))
+    sums = _padded_sums(before, after, around, reach)
     distance = np.arange(reach + 1)
     row, far = np.nonzero((distance <= before[:, None]) & (distance >= reach - after[:, None]))
     group = mix(keys.view(np.uint64))[row] + far.astype(np.uint64)
@@ -113,7 +123,7 @@ def _anchor_table(rows: DataFrame, window: int) -> DataFrame:
 
 
 def _surroundings(rows: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
-    """The bytes around the wanted anchors: (key, around, before, after, bytes)."""
+    """The bytes around the wanted anchors: (key, around, before, after, spread, bytes)."""
     reach = window - GRAM
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,12 +134,13 @@ def _surroundings(rows: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
             of = np.repeat(np.arange(len(texts)), sizes).tolist()
             parts = [texts[i][max(0, p - reach):p + window] for i, p in zip(of, at, strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [*(flat.field(k) for k in ("key", "around", "before", "after")), pa.array(parts, pa.binary())],
-                ["key", "around", "before", "after", "bytes"])
+                [*(flat.field(k) for k in ("key", "around", "before", "after", "spread")), pa.array(parts, pa.binary())],
+                ["key", "around", "before", "after", "spread", "bytes"])
 
-    by_text = wanted.groupBy("row").agg(F.collect_list(F.struct("at", "key", "around", "before", "after")).alias("found"))
+    by_text = wanted.groupBy("row").agg(
+        F.collect_list(F.struct("at", "key", "around", "before", "after", "spread")).alias("found"))
     return map_batches(rows.join(by_text, "row").select("text", "found"), cut,
-                       "key bigint, around bigint, before smallint, after smallint, bytes binary")
+                       "key bigint, around bigint, before smallint, after smallint, spread boolean, bytes binary")
 
 
 def _compare(surroundings: DataFrame, window: int) -> DataFrame:
@@ -163,6 +174,49 @@ def _compare(surroundings: DataFrame, window: int) -> DataFrame:
     return map_batches(ordered, compare, "key bigint, around bigint, least int, most int")
 
 
+def _common_parts(surroundings: DataFrame, window: int, near: int) -> DataFrame:
+    """(key, around, least, most, part): for every ``near`` neighbouring suffixes, the hash of the bytes all of them hold.
+
+    Only suffixes from ``least`` to ``most`` bytes before the anchor count.
+    """
+    reach = window - GRAM
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = np.arange(0, reach + 1, near)
+        last = np.minimum(first + near - 1, reach)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            key, around, before, after, least, most = (batch.column(k).to_numpy().astype(np.int64) for k in range(6))
+            sums = _padded_sums(before, after, batch.column(6).to_pylist(), reach)
+            low = np.maximum(first, np.maximum(least, reach - after)[:, None])
+            high = np.minimum(last, np.minimum(most, before)[:, None])
+            row, of = np.nonzero(low <= high)
+            part = mix(mix(key.view(np.uint64))[row] + first[of].astype(np.uint64))
+            part ^= sums.of(reach - first[of], reach + window - last[of], row)
+            yield pa.RecordBatch.from_pydict({
+                "key": key[row], "around": around[row], "least": low[row, of].astype(np.int32),
+                "most": high[row, of].astype(np.int32), "part": part.view(np.int64)})
+
+    return map_batches(surroundings.select("key", "around", "before", "after", "least", "most", "bytes"), emit,
+                       "key bigint, around bigint, least int, most int, part bigint")
+
+
+def _compare_spread(surroundings: DataFrame, window: int) -> DataFrame:
+    """What ``_compare`` finds, for anchors with any number of surroundings."""
+    left = surroundings.withColumn("least", F.lit(0)).withColumn("most", F.lit(window - GRAM))
+    for near in (NEAR, 1):
+        parts = land(_common_parts(left, window, near), "parts")
+        # equal rows of the corpus send equal surroundings, which do not count as two
+        shared = (parts.groupBy("part").agg(F.min("around").alias("a"), F.max("around").alias("b"))
+                  .where("a <> b").select("part"))
+        found = land(parts.join(shared, "part", "left_semi").groupBy("key", "around")
+                     .agg(F.min("least").alias("least"), F.max("most").alias("most")), "shared-parts")
+        discard(parts)
+        left = surroundings.join(found, ["key", "around"])
+    return found
+
+
 def repeated_spans(rows: DataFrame, window: int = WINDOW) -> DataFrame:
     """(row, spans): the parts of each text of (row, text) that lie in repeated windows, maybe overlapping."""
     reach = window - GRAM
@@ -171,8 +225,11 @@ def repeated_spans(rows: DataFrame, window: int = WINDOW) -> DataFrame:
                .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "at", "before", "after")).alias("one"))
                .withColumn("classes", F.count(F.lit(1)).over(Window.partitionBy("key"))))
     open_classes = land(classes.where("n > 1 or classes > 1").select("key", "around", "n", "classes", "one.*"), "classes")
-    compared = land(_compare(land(_surroundings(rows, open_classes.where("classes > 1"), window), "surroundings"),
-                             window), "compared")
+    spread = F.col("classes") > STEP_ROWS
+    around = land(_surroundings(rows, open_classes.where("classes > 1").withColumn("spread", spread), window), "surroundings")
+    compared = land(_compare(around.where("not spread").drop("spread"), window), "compared")
+    if not open_classes.where(spread).isEmpty():
+        compared = compared.union(_compare_spread(around.where("spread").drop("spread"), window))
     # classes with several members are repeated throughout; the others where a comparison found it
     several = found.join(open_classes.where("n > 1").select("key", "around"), ["key", "around"], "left_semi").select(
         "row", (F.col("at") - F.col("before")).alias("start"), (F.col("at") + GRAM + F.col("after")).alias("end"))

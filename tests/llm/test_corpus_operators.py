@@ -215,8 +215,8 @@ def test_site_quality_on_held_out_documents(spark, odd, empty):
     assert site_quality.judge_documents(empty, labels.limit(0)).count() == 0
 
 
-def test_repeated_passages_equal_all_windows(odd, empty):
-    texts = [(i, (t or "").encode()) for i, t, *_ in odd_rows()]
+def without_repeats(rows):
+    texts = [(i, (t or "").encode()) for i, t, *_ in rows]
     windows = Counter(t[k:k + 200] for _, t in texts for k in range(len(t) - 199))
     want = Counter()
     for i, t in texts:
@@ -227,6 +227,30 @@ def test_repeated_passages_equal_all_windows(odd, empty):
         kept = bytes(b for b, g in zip(t, gone, strict=False) if not g)
         runs = int((np.diff(np.concatenate([[0], gone.astype(int)])) == 1).sum())
         want[i, len(t), int(gone.sum()), runs, hashlib.sha256(kept).hexdigest()] += 1
-    found = repeated_passages.remove_repeats(odd).collect()
-    assert some(found, "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256") == want
+    return want
+
+
+REPEATS = ("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def test_repeated_passages_equal_all_windows(odd, empty):
+    assert some(repeated_passages.remove_repeats(odd).collect(), *REPEATS) == without_repeats(odd_rows())
     assert repeated_passages.remove_repeats(empty).count() == 0
+
+
+def test_no_task_compares_all_surroundings_of_a_common_passage(spark, odd, monkeypatch):
+    most, compare = [], repeated_passages._compare
+
+    def watched(surroundings, window):
+        most.append(max((r["count"] for r in surroundings.groupBy("key").count().collect()), default=0))
+        return compare(surroundings, window)
+
+    monkeypatch.setattr(repeated_passages, "_compare", watched)
+    monkeypatch.setattr(repeated_passages, "STEP_ROWS", 10)
+    short, long = prose(8, 15).replace("\n", " "), prose(9, 60)
+    rows = [(k, f"{prose(500 + k, 40)} {long if k % 3 else short} {prose(600 + k // 2, 40)}") for k in range(60)]
+    found = repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert some(found, *REPEATS) == without_repeats(rows)
+    assert max(most) <= 10
+    monkeypatch.setattr(repeated_passages, "STEP_ROWS", 1)
+    assert some(repeated_passages.remove_repeats(odd).collect(), *REPEATS) == without_repeats(odd_rows())
