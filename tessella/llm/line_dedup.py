@@ -10,8 +10,8 @@ equal or differs by one inserted, deleted or replaced character.
    Equal keys meet.  Two lines that lack the same place are one replacement apart; a line that equals another
    without a place is one deletion apart.  Other meetings can be two edits apart and do not count.
 
-At one key and place only as many lines can meet as there are characters, so no key is hot.  Lines with fewer than
-``MIN_WORDS`` words always stay: short ones recur by chance.  White space around a line does not count.  Null and empty
+At one key and place only as many lines can meet as there are characters, so no key is hot.  Every line counts, however
+short, except empty ones, which always stay.  White space around a line does not count.  Null and empty
 texts stay as they are.  Repeated rows are compared like any others: of equal rows all but one lose their lines, and rows
 with the same id and text are told apart by nothing, so both keep them.
 """
@@ -28,15 +28,13 @@ from pyspark.sql import functions as F
 from .byte_hash import SubstringHash, mix
 from .common import discard, land, map_batches, row_key, table
 
-MIN_WORDS = 5
-
 
 def _lines(text: str) -> list[tuple[int, int, int]]:
-    """(number, start, end) of the lines that count, without the white space around them."""
+    """(number, start, end) of the lines that are not empty, without the white space around them."""
     out, start = [], 0
     for k, line in enumerate(text.split("\n")):
         body = line.strip()
-        if len(body.split(None, MIN_WORDS - 1)) == MIN_WORDS:
+        if body:
             begin = start + len(line) - len(line.lstrip())
             out.append((k, begin, begin + len(body)))
         start += len(line) + 1
@@ -59,7 +57,7 @@ def _half_keys(sums: SubstringHash, start: np.ndarray, end: np.ndarray) -> np.nd
 
 
 def _line_table(rows: DataFrame) -> DataFrame:
-    """(row, doc_id, number, line, halves): every line that counts."""
+    """(row, doc_id, number, line, halves): every line that is not empty."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -70,9 +70,9 @@ def test_lines_go_when_an_earlier_one_is_equal_or_one_edit_away(odd, empty):
         kept = []
         for line in (text or "").split("\n"):
             body = line.strip()
-            if len(body.split()) >= 5 and any(body == s or one_edit(body, s) for s in seen):
+            if body and any(body == s or one_edit(body, s) for s in seen):
                 continue
-            if len(body.split()) >= 5:
+            if body:
                 seen.append(body)
             kept.append(line)
         want[i] = None if text is None else "\n".join(kept)
@@ -83,6 +83,13 @@ def test_lines_go_when_an_earlier_one_is_equal_or_one_edit_away(odd, empty):
     assert line_dedup.dedupe_lines(empty).count() == 0
 
 
+def test_short_lines_and_lines_without_spaces_are_compared(spark):
+    rows = [(1, "All rights reserved.\n\n版权所有，保留一切权利。\nx"), (2, "new here\nAll rights reserved\n\n版权所有，保留一切权力。"),
+            (3, "y\nxyz"), (4, "All rights reserved.\n\n版权所有，保留一切权利。\nx")]
+    found = line_dedup.dedupe_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == {1: rows[0][1], 2: "new here\n", 3: "xyz", 4: ""}
+
+
 def test_token_files_hold_what_the_tokenizer_gives(spark, odd, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
