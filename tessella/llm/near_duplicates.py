@@ -35,8 +35,8 @@ TREES, DEPTH = 16, 8
 RECALL = 0.999
 #: texts in a block of a large group
 BLOCK = 1_000
-#: sketches agree in this share of places at least, over four standard deviations below the threshold
-SKETCH_AGREEMENT = 0.64
+#: sketches of similar texts agree in fewer places than expected by at most this many standard deviations
+SKETCH_WIDTH = 4.5
 _rng = np.random.default_rng(41)
 _FLIP = _rng.integers(0, 1 << 32, TREES * DEPTH, np.uint32)
 _FACTOR = _rng.integers(0, 1 << 31, TREES * DEPTH, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -50,6 +50,12 @@ def prefix_depth(threshold: float = THRESHOLD, recall: float = RECALL) -> int:
     return depth
 
 
+def sketch_agreement(threshold: float = THRESHOLD) -> int:
+    """The least number of places in which the sketches of two texts at the threshold agree."""
+    places = TREES * DEPTH
+    return max(0, int(places * threshold - SKETCH_WIDTH * (places * threshold * (1 - threshold)) ** 0.5))
+
+
 def shingles(text: str | None) -> np.ndarray:
     """Sorted distinct hashes of all runs of five words; words are what white space separates."""
     words = (text or "").encode("utf-8", "surrogatepass").split()
@@ -139,22 +145,26 @@ def _by_unit(units: DataFrame, function: Callable[[pa.Table], pa.RecordBatch], s
     return map_batches(units.repartition(*names).sortWithinPartitions(*names), run, schema)
 
 
-def _tie_similar(unit: pa.Table) -> pa.RecordBatch:
+def _tie_similar(threshold: float) -> Callable[[pa.Table], pa.RecordBatch]:
     """Ties that connect all texts of a unit whose sketches agree often enough, directly or by way of others."""
-    rows = unit.column("row").to_numpy()
-    sketches = np.frombuffer(b"".join(unit.column("sketch").to_pylist()), np.uint8).reshape(len(rows), -1)
-    least = SKETCH_AGREEMENT * sketches.shape[1]
-    left, a, b = np.arange(len(rows)), [], []
-    while len(left) > 1:
-        front, left = [left[0]], left[1:]
-        while front and len(left):
-            k = front.pop()
-            near = (sketches[left] == sketches[k]).sum(axis=1) >= least
-            met, left = left[near], left[~near]
-            front += met.tolist()
-            a += [rows[k]] * len(met)
-            b += rows[met].tolist()
-    return pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+    least = sketch_agreement(threshold)
+
+    def tie(unit: pa.Table) -> pa.RecordBatch:
+        rows = unit.column("row").to_numpy()
+        sketches = np.frombuffer(b"".join(unit.column("sketch").to_pylist()), np.uint8).reshape(len(rows), -1)
+        left, a, b = np.arange(len(rows)), [], []
+        while len(left) > 1:
+            front, left = [left[0]], left[1:]
+            while front and len(left):
+                k = front.pop()
+                near = (sketches[left] == sketches[k]).sum(axis=1) >= least
+                met, left = left[near], left[~near]
+                front += met.tolist()
+                a += [rows[k]] * len(met)
+                b += rows[met].tolist()
+        return pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return tie
 
 
 def _shared(sets: list[np.ndarray]) -> np.ndarray:
@@ -228,7 +238,7 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
                  .agg(F.min(F.struct("row", "prefixes", "sketch")).alias("one"), F.count(F.lit(1)).alias("copies"))
                  .select("same", "copies", "one.*"), "texts")
     met = _units(texts.select("row", F.explode("prefixes").alias("prefix")), "prefix", BLOCK)
-    ties = _by_unit(met.join(texts.select("row", "sketch"), "row"), _tie_similar, "a bigint, b bigint")
+    ties = _by_unit(met.join(texts.select("row", "sketch"), "row"), _tie_similar(threshold), "a bigint, b bigint")
     groups = connected_components(ties)
     units = _units(groups.select(F.col("node").alias("row"), "root"), "root", BLOCK).join(
         texts.select("row", "copies"), "row")

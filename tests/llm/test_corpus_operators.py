@@ -48,6 +48,16 @@ def test_prefixes_shorten_until_the_recall_is_met():
     assert near_duplicates.prefix_depth(0.95, 0.999) == near_duplicates.DEPTH
 
 
+def test_lower_thresholds_keep_their_links(spark):
+    rows = []
+    for k in range(40):  # 320 of 520 shingles in common: a similarity of 0.615
+        both, own = [f"w{k}x{j}" for j in range(324)], [[f"{side}{k}x{j}" for j in range(100)] for side in "ab"]
+        rows += [(2 * k + side, " ".join(both + own[side])) for side in (0, 1)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), threshold=0.6)
+    assert {r["doc_id"]: r["n_links"] for r in found.collect()} == dict.fromkeys(range(80), 1)
+    assert near_duplicates.sketch_agreement(0.8) == 82
+
+
 def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 4)
     words = prose(7, 200).split()
