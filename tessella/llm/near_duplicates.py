@@ -1,9 +1,9 @@
 """Join documents whose sets of five-word shingles have a Jaccard similarity of 0.8 or more.
 
 1. Texts with equal shingle sets become one, so copies cost nothing further.
-2. Each distinct text has a MinHash signature, arranged as a forest of ``TREES`` sorted prefix tries.  Texts meet
-   where they share a prefix in any trie.  The prefix starts at full depth and is shortened until
-   two texts at the threshold meet with a probability of ``RECALL`` or more.
+2. Each distinct text has a MinHash signature in ``TREES`` bands.  Texts meet where the hashed prefixes of a band are
+   equal.  All texts use the same prefix length: the longest with which two texts at the threshold meet with a
+   probability of ``RECALL`` or more.
 3. Where texts meet, short sketches of their signatures discard pairs far below the threshold; connected
    texts form a candidate group.
 4. Inside each group the shingle sets themselves are compared, all with all, as products of incidence
@@ -43,7 +43,7 @@ _FACTOR = _rng.integers(0, 1 << 31, TREES * DEPTH, np.uint32) * np.uint32(2) + n
 
 
 def prefix_depth(threshold: float = THRESHOLD, recall: float = RECALL) -> int:
-    """The longest prefix with which two texts at the threshold meet in some trie often enough."""
+    """The longest prefix with which two texts at the threshold meet in some band often enough."""
     depth = DEPTH
     while depth > 1 and 1 - (1 - threshold ** depth) ** TREES < recall:
         depth -= 1
@@ -69,7 +69,7 @@ def shingles(text: str | None) -> np.ndarray:
 
 
 def signature(found: np.ndarray) -> np.ndarray:
-    """MinHash values of a set of shingles, one for each level of each trie."""
+    """MinHash values of a set of shingles, one for each place of each band."""
     least = np.full(TREES * DEPTH, 0xFFFFFFFF, np.uint32)
     short = (found >> np.uint64(32)).astype(np.uint32)
     for part in range(0, len(short), 512):
