@@ -232,6 +232,23 @@ def test_site_quality_on_held_out_documents(spark, odd, empty):
     assert site_quality.judge_documents(empty, labels.limit(0)).count() == 0
 
 
+def test_site_quality_on_unseen_labels_of_the_tables(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
+    judged = {r.doc_id: r.kept for r in site_quality.judge_documents(docs, labels.where("doc_id % 2 = 0")).collect()}
+    unseen = [r for r in labels.where("doc_id % 2 = 1").collect() if r.doc_id in judged]
+    good = [judged[r.doc_id] for r in unseen if r.quality == 1 and r.toxic == 0]
+    toxic = [judged[r.doc_id] for r in unseen if r.toxic == 1]
+    assert sum(good) >= 0.9 * len(good) and sum(toxic) < 0.5 * len(toxic)
+
+
+def test_calibration_does_not_overshoot():
+    x = np.concatenate([np.linspace(-300, -20, 400), np.linspace(20, 300, 100)])
+    slope, offset = site_quality._calibrate(x, (x > 0).astype(float))
+    assert 0 < slope < 2 and abs(offset) < 5
+    assert site_quality._calibrate(np.zeros(0), np.zeros(0)) == (1.0, 0.0)
+
+
 def without_repeats(rows):
     texts = [(i, (t or "").encode()) for i, t, *_ in rows]
     windows = Counter(t[k:k + 200] for _, t in texts for k in range(len(t) - 199))
