@@ -12,6 +12,7 @@ they finish, so a stopped run resumes from its last round.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -20,14 +21,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions import convolution as CV
+from ..functions import images as IMG
 from ..functions import learner as L
 from ..functions.columns import DEFAULT_SEED
 from ..operators import examples as E
+from ..operators import global_batches as GB
 from ..operators import merge as M
 from ..operators import scoring as SC
 from ..operators import sharding as SH
+from ..operators import store as S
 from ..operators import training as TR
-from ..session import code_fingerprint, work_path
+from ..session import code_fingerprint, ship_package, work_path
 from ..sources.checkpoint import save_model, training_config
 from ..sources.sinks import read_latest, read_newest_per_key, write_table
 from ..sources.tables import read_table
@@ -328,49 +333,26 @@ def federated_training_async_batch_job(spark: SparkSession, data_dir: str) -> Da
 
 # --- centralized training ------------------------------------------------------------------------------------
 def fit_centralized(train: DataFrame, test: DataFrame, weights: DataFrame, out_dir: str, epochs: int = 50,
-                    cfg: TR.LocalTraining = TR.LocalTraining(256), seed: int = DEFAULT_SEED) -> DataFrame:
-    """One learner over all train rows, one optimizer state kept through all epochs, scored each epoch.
+                    cfg: TR.LocalTraining = TR.LocalTraining(256), gradients: GB.Gradients = L.head_gradients) -> DataFrame:
+    """One model trained on global batches of all train rows, scored after each epoch; returns the history.
 
-    With a single learner the merge is the identity, so the next weights are the ones the
-    learner returns with its state; each epoch's pass output (state included) is written,
-    which is also what a stopped run resumes from.
+    ``train`` numbers its rows from 0 in ``k``.  Weights, optimizer and score of every epoch are written; a stopped run
+    goes on from the last.
     """
     spark = train.sparkSession
-    data = train.withColumn("shard", F.lit(0))
     hist = f"{out_dir}/history"
-    start = _resume_point(spark, hist, "epoch")
     model = SC.load_model(weights)
-    states: dict = {}
-    if start > 0:
-        prev = TR.read_if_exists(spark, f"{out_dir}/passes/epoch={start}")
-        if prev is None:
-            start = 0
-        else:
-            states = TR.collect_states(prev)
-            model = TR.model_with_head(model, TR.learner_params(states))
-
-    def score(e: int, scored_model) -> None:
-        metrics = TR.evaluate_features(test, scored_model)
+
+    def score(e: int, params: list[np.ndarray]) -> None:
+        metrics = TR.evaluate_features(test, TR.model_with_head(model, params))
         _history_row(spark, f"{hist}/epoch={e}", {
             "n": (T.LongType(), metrics["n"]), "loss": (T.DoubleType(), metrics["loss"]),
             "accuracy": (T.DoubleType(), metrics["accuracy"])})
 
-    # an epoch's evaluation runs while the next epoch trains
-    with ThreadPoolExecutor(max_workers=1) as scorer:
-        pending = None
-        for e in range(start + 1, epochs + 1):
-            res = write_table(TR.local_pass(data, model, cfg, 1, [TR.shuffled_order(seed, "central", e)],
-                                            states=states, keep_state=True), f"{out_dir}/passes/epoch={e}")
-            states = TR.collect_states(res)
-            if states:
-                model = TR.model_with_head(model, TR.learner_params(states))
-            if pending is not None:
-                pending.result()
-            pending = scorer.submit(score, e, model)
-        if pending is not None:
-            pending.result()
-    save_model(TR.model_table(spark, model), training_config("synchronous", "epoch", 1, cfg.batch_size),
-               f"{out_dir}/final")
+    params = GB.fit_global(train, L.head_params(model), cfg.new_optimizer(), f"{out_dir}/training", epochs, cfg.batch_size,
+                           score, gradients)
+    save_model(TR.model_table(spark, TR.model_with_head(model, params)),
+               training_config("synchronous", "batch", None, cfg.batch_size), f"{out_dir}/final")
     return _history(spark, hist, "epoch").select(F.col("epoch").cast("int"), "n", "loss", "accuracy")
 
 
@@ -400,67 +382,44 @@ def sharding_study_job(spark: SparkSession, data_dir: str, rounds: int = 20) ->
 
 
 # --- extract_pretrained_features -------------------------------------------------------------------------
-_ONNX_SESSIONS: dict = {}
-
-
-def _onnx_session(path: str):
-    """One inference session per worker process and model file (the import is optional)."""
-    if path not in _ONNX_SESSIONS:
-        import onnxruntime as ort
-        _ONNX_SESSIONS[path] = ort.InferenceSession(path, providers=["CPUExecutionProvider"])
-    return _ONNX_SESSIONS[path]
-
-
-def image_feature_udf(model_bc, onnx_path: str | None = None, size: int = 224, grid: int = 4):
-    """Features of decoded images: an ONNX model's output when given, else the built-in extractor.
-
-    The built-in extractor resizes to ``size`` x ``size`` RGB, average-pools each channel
-    over a ``grid`` x ``grid`` layout of equal cells (a strided convolution with a fixed
-    averaging kernel) and applies the model's frozen dense extractor to the pooled values.
-    """
-    from ..functions import images as IMG
-
-    @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def extract(content: pd.Series) -> pd.Series:
-        batch, keep = [], []
-        for c in content:
-            d = IMG.inspect_image(c, want_pixels=True)
-            if not d.ok or d.pixels is None:
-                keep.append(False)
-                continue
-            keep.append(True)
-            batch.append(IMG.resize_nearest(IMG.to_rgb(d.pixels), size, size).astype(np.float32))
-        out = [None] * len(keep)
-        if batch:
-            x = np.stack(batch)
-            if onnx_path:
-                sess = _onnx_session(onnx_path)
-                feats = sess.run(None, {sess.get_inputs()[0].name: x})[0].reshape(len(batch), -1)
-            else:
-                cell = size // grid
-                cropped = x[:, :cell * grid, :cell * grid]
-                pooled = cropped.reshape(len(batch), grid, cell, grid, cell, 3).mean(axis=(2, 4))
-                feats = L.extract(model_bc.value.frozen, pooled.reshape(len(batch), -1) / SC.PIXEL_SCALE)
-            it = iter(feats.astype(np.float64))
-            out = [next(it).tolist() if k else None for k in keep]
-        return pd.Series(out, dtype=object)
-
-    return extract
-
-
-def extract_pretrained_features_job(spark: SparkSession, data_dir: str, onnx_path: str | None = None) -> DataFrame:
-    """Every decodable stored image, resized to 224 x 224, through a frozen extractor; written by split."""
-    from ..operators import store as S
+def load_extractor(layers: DataFrame) -> list[CV.ConvBlock]:
+    """Collect the layers of a convolutional extractor (tensor, position, shape, values), whose size is fixed."""
+    return CV.blocks_from_rows([r.asDict() for r in layers.collect()])
+
+
+def extracted(images: DataFrame, blocks: list[CV.ConvBlock], *columns: str, method: str = "nearest", size: int = 224) -> DataFrame:
+    """``columns`` and the features of every file in ``content`` that is an image, resized to ``size`` x ``size`` RGB."""
+    spark = images.sparkSession
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(blocks)
+
+    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            features = []
+            # one image at a time: what the convolutions see is nine times as large as the image
+            for content in batch["content"]:
+                found = IMG.inspect_image(content, want_pixels=True)
+                if found.ok and found.pixels is not None:
+                    rgb = IMG.RESIZE_METHODS[method](IMG.to_rgb(found.pixels), size, size)
+                    features.append(CV.extract(shared.value, rgb[None])[0])
+                else:
+                    features.append(None)
+            yield batch[list(columns)].assign(features=pd.Series(features, index=batch.index, dtype=object))
+
+    rows = images.select("content", *columns)
+    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[1:])
+    return rows.mapInPandas(extract, f"{kinds}, features array<float>").where("features is not null")
+
+
+def extract_pretrained_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """1,568 features of every stored image, by the frozen convolutional extractor, written by split."""
     from .store import image_contents
 
-    contents = image_contents(spark, data_dir)
-    S.limit_arrow_batches(spark, 64)
-    files = S.parse_store(contents).filter(F.col("is_image"))
-    bc = SC.broadcast_model(spark, SC.load_model(read_table(spark, data_dir, "model_weights")))
-    feats = files.select(F.col("root").alias("split"), "landmark_id", "id", "path",
-                         image_feature_udf(bc, onnx_path)(F.col("content")).alias("features"))
-    out = work_path(spark, "extract_pretrained_features", run_key(spark, data_dir, onnx_path, tables=("image_files", "model_weights")))
-    return write_table(feats.filter(F.col("features").isNotNull()), out, partition_by=["split"])
+    files = S.parse_store(image_contents(spark, data_dir)).where("is_image")
+    blocks = load_extractor(read_table(spark, data_dir, "extractor_layers"))
+    feats = extracted(files.withColumnRenamed("root", "split"), blocks, "split", "landmark_id", "id", "path")
+    out = work_path(spark, "extract_pretrained_features", run_key(spark, data_dir, tables=("image_files", "extractor_layers")))
+    return write_table(feats, out, partition_by=["split"])
 
 
 # --- SQL (DuckDB) restating the scoring jobs ----------------------------------------------------------

@@ -72,6 +72,20 @@ WORKER_UPDATES_SCHEMA = T.StructType([
     T.StructField("sent_at", T.TimestampType()),
 ])
 
+RESPONSES_SCHEMA = T.StructType([
+    T.StructField("url", T.StringType()),
+    T.StructField("http_code", T.IntegerType()),
+    T.StructField("content_type", T.StringType()),
+    T.StructField("content", T.BinaryType()),
+])
+
+EXTRACTOR_SCHEMA = T.StructType([
+    T.StructField("tensor", T.StringType()),
+    T.StructField("position", T.IntegerType()),
+    T.StructField("shape", T.ArrayType(T.IntegerType())),
+    T.StructField("values", T.ArrayType(T.FloatType())),
+])
+
 SCHEMAS = {
     "image_index": INDEX_SCHEMA,
     "fetch_log": FETCH_LOG_SCHEMA,
@@ -79,6 +93,9 @@ SCHEMAS = {
     "feature_rows": FEATURE_ROWS_SCHEMA,
     "label_rows": LABEL_ROWS_SCHEMA,
     "model_weights": MODEL_WEIGHTS_SCHEMA,
+    "web_index": INDEX_SCHEMA,
+    "web_responses": RESPONSES_SCHEMA,
+    "extractor_layers": EXTRACTOR_SCHEMA,
     "worker_updates": WORKER_UPDATES_SCHEMA,
 }
 
