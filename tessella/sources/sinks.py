@@ -12,8 +12,10 @@ from __future__ import annotations
 import datetime as dt
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
+from pyarrow import NativeFile
 from pyarrow.fs import FileSystem
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -76,20 +78,27 @@ def file_system(folder: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(local_path(folder) if is_local_fs(folder) else re.sub("^s3[an]:", "s3:", folder))
 
 
-def file_writer(folder: str) -> Callable[[str, bytes], None]:
-    """For use in tasks: a function that writes one file, by its name below ``folder``.
+@contextmanager
+def new_file(folder: str, name: str) -> Iterator[NativeFile]:
+    """For use in tasks: a stream to one file, by its name below ``folder``.
 
-    A file gets its name once it is complete, so a stopped task leaves no partial file and a retried one replaces its own.
+    The file gets its name once it is complete, so a stopped task leaves no partial file and a retried one replaces its own.
     """
     store, root = file_system(folder)
+    parent, _, base = f"{root}/{name}".rpartition("/")
+    store.create_dir(parent, recursive=True)
+    part = f"{parent}/.{base}.{uuid.uuid4().hex}"
+    with store.open_output_stream(part, compression=None) as out:
+        yield out
+    store.move(part, f"{parent}/{base}")
+
+
+def file_writer(folder: str) -> Callable[[str, bytes], None]:
+    """For use in tasks: a function that writes one whole file, by its name below ``folder``."""
 
     def write(name: str, content: bytes) -> None:
-        parent, _, base = f"{root}/{name}".rpartition("/")
-        store.create_dir(parent, recursive=True)
-        part = f"{parent}/.{base}.{uuid.uuid4().hex}"
-        with store.open_output_stream(part, compression=None) as out:
+        with new_file(folder, name) as out:
             out.write(content)
-        store.move(part, f"{parent}/{base}")
 
     return write
 
