@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyarrow import NativeFile
+from pyarrow import NativeFile, RecordBatch
 from pyarrow.fs import FileSystem
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -103,6 +103,24 @@ def file_writer(folder: str) -> Callable[[str, bytes], None]:
     return write
 
 
+def put_in_place(names: DataFrame, folder: str, fresh: str) -> None:
+    """Move the files that ``names`` lists in its first column from ``<folder>/<fresh>`` to ``folder``, by many tasks.
+
+    Each replaces the file of its name in one step.  A retried task passes over what it has moved already.
+    """
+
+    def move(batches: Iterator[RecordBatch]) -> Iterator[RecordBatch]:
+        store, root = file_system(folder)
+        for batch in batches:
+            for name in batch.column(0).to_pylist():
+                if store.get_file_info(f"{root}/{fresh}/{name}").is_file:
+                    store.create_dir(f"{root}/{name}".rpartition("/")[0], recursive=True)
+                    store.move(f"{root}/{fresh}/{name}", f"{root}/{name}")
+            yield batch.slice(0, 0)
+
+    names.mapInArrow(move, names.schema).count()
+
+
 def is_missing(error: AnalysisException) -> bool:
     """Whether a read failed because nothing was written at its path yet."""
     return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
