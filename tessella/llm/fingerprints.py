@@ -1,13 +1,15 @@
 """Fingerprints of documents that tell how much two versions share.
 
 A text is cut into passages: at line ends, and within lines after words whose hash says so, every four words
-or so, so that an edit changes only the passages it touches.  The fingerprint is an invertible Bloom lookup
+or so, so that an edit changes only the passages it touches.  Longer runs without white space, as in Chinese or Thai, are
+cut into words by their content.  The fingerprint is an invertible Bloom lookup
 table of the passages' digests: each digest is added to three cells, which keep a count, the digests' XOR and a check.
 Subtracting two fingerprints cancels what the versions share; peeling cells with a single digest
 then recovers the digests that differ.  When more differ than the cells can hold, peeling gets stuck, and both
-versions are sketched again with four times the cells, until it succeeds.
+versions are sketched again with four times the cells, until it succeeds.  ``compare_fingerprints`` does the first try
+from two stored fingerprints alone.
 
-Null texts count as empty; two empty texts are alike.  Documents with equal ids are ordered by text.  In a table of
+Null texts count as empty; two empty texts are alike.  Documents with equal ids are ordered by a hash of their text.  In a table of
 one document the next document is the document itself.
 """
 
@@ -32,6 +34,8 @@ CELLS = 24
 PASSAGE_WORDS = 4
 #: documents whose sketches a task handles together
 STEP_ROWS = 200
+#: bytes of a run that is cut further, bytes that decide on a cut, and one cut in so many characters
+LONG_RUN, CUT_BYTES, CUT_EVERY = 48, 6, 8
 _SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 
 
@@ -43,6 +47,13 @@ def passage_digests(text: str) -> np.ndarray:
     if not len(starts):
         return np.zeros(0, np.uint64)
     sums = SubstringHash(data)
+    if (ends - starts > LONG_RUN).any():
+        characters = np.flatnonzero(data & 0xC0 != 0x80)
+        run = np.searchsorted(starts, characters, "right") - 1
+        inside = (run >= 0) & (characters - starts[run] >= CUT_BYTES) & (characters < ends[run]) & (ends - starts > LONG_RUN)[run]
+        cuts = characters[inside]
+        cuts = cuts[sums.of(cuts - CUT_BYTES, cuts) % np.uint64(CUT_EVERY) == 0]
+        starts, ends = np.sort(np.concatenate([starts, cuts])), np.sort(np.concatenate([ends, cuts]))
     last = sums.of(starts, ends) % np.uint64(PASSAGE_WORDS) == 0
     last[:-1] |= np.diff(np.searchsorted(np.flatnonzero(data == 10), starts)) > 0
     last[-1] = True
@@ -96,8 +107,21 @@ class Sketches:
     def texts(self) -> list[str]:
         """The cells of each set as a string."""
         ends = np.cumsum(self.sizes)
-        return [base64.b64encode(self.counts[a:b].astype("<u4").tobytes() + self.keys[a:b].astype("<u8").tobytes()).decode()
-                for a, b in zip(ends - self.sizes, ends, strict=True)]
+        return [base64.b64encode(b"".join(x[a:b].astype(f"<u{n}").tobytes() for x, n in (
+            (self.counts, 4), (self.keys, 8), (self.checks, 8)))).decode() for a, b in zip(ends - self.sizes, ends, strict=True)]
+
+
+def compare_fingerprints(a: str, b: str) -> float | None:
+    """The likeness of two stored fingerprints, from 0 to 1; None if more differs than their cells can tell."""
+    parts = []
+    for fingerprint in (a, b):
+        cells = base64.b64decode(fingerprint)
+        n = len(cells) // 20
+        parts.append((np.frombuffer(cells, "<i4", n).astype(np.int64), *(np.frombuffer(cells, "<u8", n, 4 * n + 8 * n * k) for k in (0, 1))))
+    (counts, keys, checks), (others, other_keys, other_checks) = parts
+    found, _, stuck = Sketches(np.array([len(counts)]), counts - others, keys ^ other_keys, checks ^ other_checks).peel()
+    total = (counts.sum() + others.sum()) // 3
+    return None if len(stuck) else float(1 - len(found) / total) if total else 1.0
 
 
 def sketch(sets: list[np.ndarray], cells: int = CELLS) -> Sketches:
@@ -187,7 +211,9 @@ def fingerprint_documents(documents: DataFrame, doc_id: str = "doc_id", text: st
             yield pa.RecordBatch.from_pylist(done, pa.schema(list(arrow)[:len(_NAMES)]))
 
     ordered = (documents.select(F.col(doc_id).cast("bigint").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-               .repartitionByRange(F.desc("id"), F.desc("text")).sortWithinPartitions(F.desc("id"), F.desc("text")))
+               # ranges are found from a sample of their keys, so those hold no texts
+               .withColumn("digest", F.xxhash64("text")).repartitionByRange(F.desc("id"), F.desc("digest"))
+               .sortWithinPartitions(F.desc("id"), F.desc("digest")).select("id", "text"))
     walked = land(map_batches(ordered, walk, schema), "fingerprints")
     heads = walked.where("head is not null").select("part", "head")
     # one row per range: which range follows, the first one after the last

@@ -1,7 +1,8 @@
 """Remove lines that repeat an earlier line of the corpus, allowing for one edited character.
 
-The earliest occurrence by document id and line number stays.  A later line goes when an earlier one is
-equal or differs by one inserted, deleted or replaced character.
+The earliest occurrence by document id and line number stays.  A later line goes when an earlier one is equal, or, if the
+longer of the two has ``EDITED_FROM`` characters or more, differs by one inserted, deleted or replaced character.
+Digits are no typos: lines that differ in one of 0 to 9 both stay.  An earlier line counts even if it goes itself.
 
 1. Lines are hashed, and equal lines become one with its earliest occurrence.
 2. A single edit leaves the first or the last half of a line as it was.  Only lines that share a half with another line
@@ -29,6 +30,10 @@ from .byte_hash import SubstringHash, mix
 from .common import discard, land, map_batches, row_key, table
 
 
+#: least length of a line that may have an edit: one in ten characters
+EDITED_FROM = 10
+
+
 def _lines(text: str) -> list[tuple[int, int, int]]:
     """(number, start, end) of the lines that are not empty, without the white space around them."""
     out, start = [], 0
@@ -41,8 +46,8 @@ def _lines(text: str) -> list[tuple[int, int, int]]:
     return out
 
 
-def _hashes(text: str) -> SubstringHash:
-    return SubstringHash(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32))
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
 def _half_keys(sums: SubstringHash, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -65,7 +70,7 @@ def _line_table(rows: DataFrame) -> DataFrame:
             for k, text in enumerate(batch.column(2).to_pylist()):
                 found = np.array(_lines(text), np.int64)
                 if len(found):
-                    sums = _hashes(text)
+                    sums = SubstringHash(_codes(text))
                     of.append(np.full(len(found), k))
                     numbers.append(found[:, 0])
                     hashes.append(sums.of(found[:, 1], found[:, 2]))
@@ -88,13 +93,18 @@ def _neighbourhood(rows: DataFrame, lines: DataFrame) -> DataFrame:
         for batch in batches:
             for text, wanted in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 spans = {k: (a, b) for k, a, b in _lines(text)}
-                sums = _hashes(text)
+                codes = _codes(text)
+                sums = SubstringHash(codes)
                 for w in wanted:
                     start, end = spans[w["number"]]
-                    keys = np.concatenate([sums.of(np.array([start]), np.array([end])), sums.without_one(start, end)])
+                    keys, places = sums.of(np.array([start]), np.array([end])), np.array([-1], np.int32)
+                    if end - start >= EDITED_FROM:
+                        typos = np.flatnonzero((codes[start:end] < ord("0")) | (codes[start:end] > ord("9")))
+                        keys = np.concatenate([keys, sums.without_one(start, end)[typos]])
+                        places = np.concatenate([places, typos.astype(np.int32)])
                     n = len(keys)
                     yield pa.RecordBatch.from_pydict({
-                        "key": keys.view(np.int64), "place": np.arange(-1, n - 1, dtype=np.int32),
+                        "key": keys.view(np.int64), "place": places,
                         "line": np.full(n, w["line"]), "doc_id": pa.array([w["doc_id"]] * n, pa.int64()),
                         "row": np.full(n, w["row"]), "number": np.full(n, w["number"], np.int32)})
 

@@ -97,7 +97,14 @@ def test_short_lines_and_lines_without_spaces_are_compared(spark):
     rows = [(1, "All rights reserved.\n\n版权所有，保留一切权利。\nx"), (2, "new here\nAll rights reserved\n\n版权所有，保留一切权力。"),
             (3, "y\nxyz"), (4, "All rights reserved.\n\n版权所有，保留一切权利。\nx")]
     found = line_dedup.dedupe_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
-    assert {r["doc_id"]: r["text"] for r in found} == {1: rows[0][1], 2: "new here\n", 3: "xyz", 4: ""}
+    assert {r["doc_id"]: r["text"] for r in found} == {1: rows[0][1], 2: "new here\n", 3: "y\nxyz", 4: ""}
+
+
+def test_lines_with_other_digits_or_few_letters_stay(spark):
+    rows = [(1, "2018\nTotal: 10\nSt.\nSee page 14 of the report"), (2, "2019\nTotal: 11\nDe.\nSee page 15 of the report"),
+            (3, "2018\nTotal: 1\nSee page 14 of the repprt\nSee page 14 of the reports")]
+    found = line_dedup.dedupe_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == {1: rows[0][1], 2: rows[1][1], 3: "Total: 1"}
 
 
 def test_token_files_hold_what_the_tokenizer_gives(spark, odd, empty):
@@ -211,6 +218,19 @@ def test_fingerprints(odd, empty):
     assert fingerprints.fingerprint_documents(empty).count() == 0
 
 
+def test_texts_without_spaces_keep_their_likeness():
+    draw = np.random.default_rng(4)
+    text = "".join(map(chr, draw.integers(0x4E00, 0x9000, 3000)))
+    changed, shorter = text[:1500] + "一" + text[1501:], text[:2000]
+    a, b, c = map(fingerprints.passage_digests, (text, changed, shorter))
+    close, part = fingerprints.likeness([(a, b), (a, c)])
+    assert close > 0.9 and 0.6 < part < 0.95
+    stored = fingerprints.sketch([a, b, c]).texts()
+    assert fingerprints.compare_fingerprints(stored[0], stored[1]) == close
+    assert fingerprints.compare_fingerprints(stored[0], stored[0]) == 1
+    assert fingerprints.compare_fingerprints(stored[0], stored[2]) is None
+
+
 def test_peeling_recovers_every_difference():
     draw = np.random.default_rng(3)
     a = np.unique(draw.integers(0, 1 << 63, 900, np.uint64))
