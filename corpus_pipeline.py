@@ -26,11 +26,13 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take out lines that occur earlier in the corpus, and documents of which nothing remains."""
-    left = dedupe_lines(docs).where("n_removed = 0 or text rlike '\\\\S'")
+    # columns of these names are the documents' own
+    own = {c: f"__{c}" for c in ("n_lines", "n_removed") if c in docs.columns}
+    left = dedupe_lines(docs.withColumnsRenamed(own)).where("n_removed = 0 or text rlike '\\\\S'")
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.when(F.col("n_removed") == 0, F.col("n_chars"))
                                .otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
-    return left.select(docs.columns)
+    return left.drop(*own).withColumnsRenamed({new: old for old, new in own.items()}).select(docs.columns)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
