@@ -36,6 +36,8 @@ PASSAGE_WORDS = 4
 STEP_ROWS = 200
 #: bytes of a run that is cut further, bytes that decide on a cut, and one cut in so many characters
 LONG_RUN, CUT_BYTES, CUT_EVERY = 48, 6, 8
+#: a cell as it is stored
+_CELL = np.dtype([("count", "<u2"), ("key", "<u8"), ("check", "<u2")])
 _SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 
 
@@ -87,13 +89,17 @@ class Sketches:
             np.bitwise_xor.at(self.keys, cell, digests)
             np.bitwise_xor.at(self.checks, cell, check)
 
-    def peel(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(digests, their sets, sets that got stuck); takes out every digest that is alone in a cell, until none is."""
+    def peel(self, check_bits: int = 64) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(digests, their sets, sets that got stuck); takes out every digest that is alone in a cell, until none is.
+
+        ``check_bits`` says how many low bits of the checks are known.
+        """
+        known = np.uint64((1 << check_bits) - 1)
         owner = np.repeat(np.arange(len(self.sizes)), self.sizes)
         found, of = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         while True:
             alone = np.flatnonzero(np.abs(self.counts) == 1)
-            alone = alone[mix(self.keys[alone]) == self.checks[alone]]
+            alone = alone[(mix(self.keys[alone]) ^ self.checks[alone]) & known == 0]
             if not len(alone):
                 break
             # a digest can be alone in several of its cells
@@ -105,22 +111,21 @@ class Sketches:
         return np.concatenate(found), np.concatenate(of), stuck
 
     def texts(self) -> list[str]:
-        """The cells of each set as a string."""
-        ends = np.cumsum(self.sizes)
-        return [base64.b64encode(b"".join(x[a:b].astype(f"<u{n}").tobytes() for x, n in (
-            (self.counts, 4), (self.keys, 8), (self.checks, 8)))).decode() for a, b in zip(ends - self.sizes, ends, strict=True)]
+        """Each set as a string: the number of its digests, and its cells with the low 16 bits of count and check."""
+        ends, cells = np.cumsum(self.sizes), np.zeros(len(self.counts), _CELL)
+        cells["count"], cells["key"], cells["check"] = self.counts & 0xFFFF, self.keys, self.checks & np.uint64(0xFFFF)
+        return [base64.b64encode(np.array(self.counts[a:b].sum() // 3, "<u4").tobytes() + cells[a:b].tobytes()).decode()
+                for a, b in zip(ends - self.sizes, ends, strict=True)]
 
 
 def compare_fingerprints(a: str, b: str) -> float | None:
     """The likeness of two stored fingerprints, from 0 to 1; None if more differs than their cells can tell."""
-    parts = []
-    for fingerprint in (a, b):
-        cells = base64.b64decode(fingerprint)
-        n = len(cells) // 20
-        parts.append((np.frombuffer(cells, "<i4", n).astype(np.int64), *(np.frombuffer(cells, "<u8", n, 4 * n + 8 * n * k) for k in (0, 1))))
-    (counts, keys, checks), (others, other_keys, other_checks) = parts
-    found, _, stuck = Sketches(np.array([len(counts)]), counts - others, keys ^ other_keys, checks ^ other_checks).peel()
-    total = (counts.sum() + others.sum()) // 3
+    stored = [base64.b64decode(x) for x in (a, b)]
+    total = sum(int(np.frombuffer(x, "<u4", 1)[0]) for x in stored)
+    own, other = (np.frombuffer(x, _CELL, offset=4) for x in stored)
+    counts = (own["count"].astype(np.int64) - other["count"]).astype(np.int16).astype(np.int64)
+    rest = Sketches(np.array([len(own)]), counts, own["key"] ^ other["key"], (own["check"] ^ other["check"]).astype(np.uint64))
+    found, _, stuck = rest.peel(16)
     return None if len(stuck) else float(1 - len(found) / total) if total else 1.0
 
 

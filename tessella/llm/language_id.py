@@ -216,7 +216,8 @@ def fit_languages(docs: DataFrame, vocabulary: str, documents_each: int = DOCUME
     pieces = Pieces.read(vocabulary)
     known = docs.where("text is not null and lang is not null").select("lang", "text")
     share = known.groupBy("lang").agg((F.lit(documents_each) / F.count(F.lit(1))).alias("share"))
-    drawn = known.join(share, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
+    # one row per language, and no text has to move
+    drawn = known.join(F.broadcast(share), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
     words = land(map_batches(drawn.select("lang", "text"), _tally, "lang string, word string, n bigint")
                  .groupBy("lang", "word").agg(F.sum("n").alias("n")), "language-words")
     # few words make a small table, which Spark would read in one task
