@@ -1,5 +1,9 @@
 """Parallel downloads over file:// URLs: content for good ones, a recorded failure for the rest."""
 
+import os
+import time
+import uuid
+
 from tessella.operators.downloads import fetch_urls, fetched_usable
 
 
@@ -13,3 +17,21 @@ def test_fetch_records_content_and_failures(spark, tmp_path):
     assert not got[1]["usable"]  # a page is not an image
     for i in (2, 3, 4):
         assert not got[i]["ok"] and got[i]["error"]
+
+
+def test_a_host_never_serves_more_downloads_than_it_has_lanes(spark, tmp_path):
+    folder = str(tmp_path)
+
+    def stand_in(url, timeout):
+        """Tells how many downloads are under way, by a file for each."""
+        mark = os.path.join(folder, uuid.uuid4().hex)
+        open(mark, "w").close()
+        under_way = len(os.listdir(folder))
+        time.sleep(0.01)
+        os.unlink(mark)
+        return True, 200, None, under_way, None, url.encode()
+
+    df = spark.createDataFrame([(k, f"https://one.example.com/{k}") for k in range(200)], "id int, url string")
+    got = fetch_urls(df, lanes_per_host=3, fetch=stand_in).collect()
+    assert len(got) == 200 and all(r["content"].decode() == r["url"] == f"https://one.example.com/{r['id']}" for r in got)
+    assert 1 < max(r["n_bytes"] for r in got) <= 3
