@@ -110,16 +110,16 @@ class Sketches:
         stuck = np.unique(owner[(self.counts != 0) | (self.keys != 0)])
         return np.concatenate(found), np.concatenate(of), stuck
 
-    def texts(self) -> list[str]:
-        """Each set as a string: the number of its digests, and its cells with the low 16 bits of count and check."""
+    def stored(self) -> list[bytes]:
+        """Each set as bytes: the number of its digests, and its cells with the low 16 bits of count and check."""
         ends, cells = np.cumsum(self.sizes), np.zeros(len(self.counts), _CELL)
         cells["count"], cells["key"], cells["check"] = self.counts & 0xFFFF, self.keys, self.checks & np.uint64(0xFFFF)
-        return [base64.b64encode(np.array(self.counts[a:b].sum() // 3, "<u4").tobytes() + cells[a:b].tobytes()).decode()
+        return [np.array(self.counts[a:b].sum() // 3, "<u4").tobytes() + cells[a:b].tobytes()
                 for a, b in zip(ends - self.sizes, ends, strict=True)]
 
 
 def compare_fingerprints(a: str, b: str) -> float | None:
-    """The likeness of two stored fingerprints, from 0 to 1; None if more differs than their cells can tell."""
+    """The likeness of two fingerprints in base64, from 0 to 1; None if more differs than their cells can tell."""
     stored = [base64.b64decode(x) for x in (a, b)]
     total = sum(int(np.frombuffer(x, "<u4", 1)[0]) for x in stored)
     own, other = (np.frombuffer(x, _CELL, offset=4) for x in stored)
@@ -165,7 +165,8 @@ def edited(text: str, following: str) -> str:
     return text[:len(text) - third] + following[:third]
 
 
-RESULT = ("doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+#: digests and fingerprints are bytes until the end, when they become text
+RESULT = ("doc_id bigint, n_chars bigint, edited_sha256 binary, fingerprint binary, edited_fingerprint binary, "
           "near_edited double, near_next double")
 _NAMES = [c.split()[0] for c in RESULT.split(", ")]
 
@@ -176,8 +177,8 @@ def _results(rows: list[tuple[int | None, str, np.ndarray]], following: list[tup
     own, changed = [r[2] for r in rows], [passage_digests(v) for v in versions]
     columns = (
         [r[0] for r in rows], [len(r[1]) for r in rows],
-        [hashlib.sha256(v.encode("utf-8", "surrogatepass")).hexdigest() for v in versions],
-        sketch(own).texts(), sketch(changed).texts(), likeness(list(zip(own, changed, strict=True))),
+        [hashlib.sha256(v.encode("utf-8", "surrogatepass")).digest() for v in versions],
+        sketch(own).stored(), sketch(changed).stored(), likeness(list(zip(own, changed, strict=True))),
         likeness([(a, b) for a, (_, b) in zip(own, following, strict=True)]))
     return [dict(zip(_NAMES, row, strict=True)) for row in zip(*columns, strict=True)]
 
@@ -190,7 +191,7 @@ def fingerprint_documents(documents: DataFrame, doc_id: str = "doc_id", text: st
     neighbouring range.
     """
     schema = RESULT + ", part int, head string, tail string"
-    arrow = pa.schema([(c.split()[0], {"bigint": pa.int64(), "string": pa.string(), "double": pa.float64(),
+    arrow = pa.schema([(c.split()[0], {"bigint": pa.int64(), "string": pa.string(), "binary": pa.binary(), "double": pa.float64(),
                                        "int": pa.int32()}[c.split()[1]]) for c in schema.split(", ")])
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,7 +228,9 @@ def fingerprint_documents(documents: DataFrame, doc_id: str = "doc_id", text: st
     tails = (walked.where("tail is not null").select("part", "doc_id", "tail").join(following, "part")
              .join(heads.select(F.col("part").alias("next"), F.col("head").alias("following")), "next")
              .select("doc_id", "tail", "following"))
-    return walked.where("part is null").select(*_NAMES).union(map_batches(tails, join_ranges, RESULT))
+    done = walked.where("part is null").select(*_NAMES).union(map_batches(tails, join_ranges, RESULT))
+    return done.withColumns({"edited_sha256": F.lower(F.hex("edited_sha256")), "fingerprint": F.base64("fingerprint"),
+                             "edited_fingerprint": F.base64("edited_fingerprint")})
 
 
 def fingerprints_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Each corpus operator against a plain restatement, over odd rows and an empty table."""
 
+import base64
 import hashlib
 import os
 import zlib
@@ -213,6 +214,7 @@ def test_fingerprints(odd, empty):
     found = fingerprints.fingerprint_documents(odd).collect()
     assert some(found, "doc_id", "n_chars", "edited_sha256") == want
     by_id = {r["doc_id"]: r for r in found}
+    assert 0.8 < fingerprints.compare_fingerprints(by_id[101]["fingerprint"], by_id[102]["fingerprint"]) < 1
     assert by_id[100]["fingerprint"] == by_id[101]["fingerprint"] and by_id[101]["near_next"] == 1
     assert 0.4 < by_id[112]["near_edited"] < 0.9 and by_id[112]["near_next"] < 0.2
     assert fingerprints.fingerprint_documents(empty).count() == 0
@@ -225,7 +227,7 @@ def test_texts_without_spaces_keep_their_likeness():
     a, b, c = map(fingerprints.passage_digests, (text, changed, shorter))
     close, part = fingerprints.likeness([(a, b), (a, c)])
     assert close > 0.9 and 0.6 < part < 0.95
-    stored = fingerprints.sketch([a, b, c]).texts()
+    stored = [base64.b64encode(x).decode() for x in fingerprints.sketch([a, b, c]).stored()]
     assert fingerprints.compare_fingerprints(stored[0], stored[1]) == close
     assert fingerprints.compare_fingerprints(stored[0], stored[0]) == 1
     assert fingerprints.compare_fingerprints(stored[0], stored[2]) is None
