@@ -1,124 +1,74 @@
-"""A modified Kneser-Ney model over character classes.
+"""A modified Kneser-Ney model over the characters of a corpus, fitted by joins over its distinct n-grams.
 
-Characters fall into 32 classes, so a language has at most 32**4 n-grams of order 4 and its
-model at most 11 MB, whatever the corpus: small enough to send to every task.  The n-grams of
-each order are packed into integers and kept in sorted arrays beside their log probabilities.
+An n-gram of five characters is one 60-bit number.  Characters below U+1000 (Latin, Greek, Cyrillic, Hebrew,
+Arabic, the Indic scripts, Thai) keep their own 12 bits; those above are hashed into them.  So contexts and shorter
+n-grams follow by shifts, each has at most 4,096 continuations, and no key of a join is hot, whatever the corpus.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-ORDER = 4
-BITS = 5
-CLASSES = 1 << BITS
-SPACE, DIGIT, PUNCTUATION, SYMBOL, UPPER, LETTER = range(6)
-
-
-def _class_table() -> np.ndarray:
-    """Class by code point below 65,536: lower-case letters have 27 classes, the rest one per kind."""
-    out = np.full(1 << 16, SYMBOL, np.uint8)
-    for c in range(0xD800):
-        x = chr(c)
-        if x.isspace():
-            out[c] = SPACE
-        elif x.isdigit():
-            out[c] = DIGIT
-        elif x.isalpha():
-            out[c] = UPPER if x.isupper() else LETTER + (c - 97) % (CLASSES - LETTER)
-        elif x in ".,;:!?'\"()-’“”":
-            out[c] = PUNCTUATION
-    return out
+from .common import land
 
-
-_TABLE: list[np.ndarray] = []
+ORDER = 5
+BITS = 12
+CLASSES = 1 << BITS
+START = 10  # a text starts as if after line ends
 
 
 def ngram_codes(text: str) -> np.ndarray:
-    """The packed n-gram that ends at each character; the text starts after white space."""
-    if not _TABLE:
-        _TABLE.append(_class_table())
+    """The packed n-gram that ends at each character."""
     points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    classes = np.zeros(len(points) + ORDER - 1, np.uint32)
-    classes[ORDER - 1:] = _TABLE[0][np.minimum(points, 0xFFFF)]
+    classes = np.full(len(points) + ORDER - 1, START, np.int64)
+    classes[ORDER - 1:] = (points ^ (points >> np.uint32(BITS))) & np.uint32(CLASSES - 1)
     n = len(points)
     codes = classes[:n].copy()
     for k in range(1, ORDER):
-        codes <<= np.uint32(BITS)
+        codes <<= BITS
         codes |= classes[k:k + n]
     return codes
 
 
-@dataclass
-class CharModel:
-    """Per order from 1: sorted n-grams, their log probabilities, sorted contexts and their back-off."""
-
-    grams: list[np.ndarray]
-    logs: list[np.ndarray]
-    contexts: list[np.ndarray]
-    backoff: list[np.ndarray]
-
-    def expanded(self) -> np.ndarray:
-        """The log probability of every possible n-gram, 4 MB, for scoring long texts by plain indexing."""
-        return self.log_probabilities(np.arange(1 << BITS * ORDER, dtype=np.uint32))
-
-    def log_probabilities(self, codes: np.ndarray) -> np.ndarray:
-        """Natural log probability of each character given the three before it."""
-        out = np.zeros(len(codes), np.float32)
-        left = np.arange(len(codes))
-        for order in range(ORDER, 0, -1):
-            want = codes[left] & np.uint32((1 << BITS * order) - 1)
-            found, at = _find(self.grams[order - 1], want)
-            out[left[found]] += self.logs[order - 1][at[found]]
-            left, want = left[~found], want[~found]
-            if not len(left):
-                return out
-            known, at = _find(self.contexts[order - 1], want >> np.uint32(BITS))
-            out[left[known]] += self.backoff[order - 1][at[known]]
-        out[left] += np.float32(-np.log(CLASSES))
-        return out
-
-
-def _find(keys: np.ndarray, want: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    at = np.minimum(np.searchsorted(keys, want), len(keys) - 1)
-    return keys[at] == want, at
-
-
-def _discounts(counts: np.ndarray) -> np.ndarray:
-    """Modified Kneser-Ney discounts for counts 0, 1, 2 and 3 or more, from the counts of counts."""
-    n1, n2, n3, n4 = (float((counts == k).sum()) for k in (1, 2, 3, 4))
-    if not (n1 and n2 and n3):
-        return np.array([0, 0.5, 0.5, 0.5])
+def _discounts(counts: DataFrame) -> DataFrame:
+    """(language, half, d1, d2, d3): what counts of 1, 2 and 3 or more lose, from the counts of counts."""
+    n1, n2, n3, n4 = (F.count_if(F.col("n") == k) for k in (1, 2, 3, 4))
     y = n1 / (n1 + 2 * n2)
-    raw = [0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3]
-    return np.clip(raw, [0, 0.05, 0.05, 0.05], [0, 1, 2, 3])
-
-
-def fit(grams: np.ndarray, counts: np.ndarray) -> CharModel:
-    """The model of one language from its distinct n-grams of the highest order and their counts."""
-    order = np.argsort(grams)
-    by_order = {ORDER: (grams[order].astype(np.uint32), counts[order].astype(np.int64))}
-    for n in range(ORDER - 1, 0, -1):  # lower orders count in how many contexts an n-gram occurs
-        by_order[n] = np.unique(by_order[n + 1][0] & np.uint32((1 << BITS * n) - 1), return_counts=True)
-    model = CharModel([], [], [], [])
-    lower = np.full(CLASSES, 1 / CLASSES)  # order 0: every class alike
-    for n in range(1, ORDER + 1):
-        keys, c = by_order[n]
-        off = _discounts(c)[np.minimum(c, 3)]
-        contexts, start = np.unique(keys >> np.uint32(BITS), return_index=True)
-        total = np.add.reduceat(c, start)
-        gamma = np.add.reduceat(off, start) / total
-        of = np.searchsorted(contexts, keys >> np.uint32(BITS))
-        if n == 1:
-            below = lower[keys]
+    raw = [1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3]
+    known = (n1 > 0) & (n2 > 0) & (n3 > 0)
+    return counts.groupBy("language", "half").agg(*(
+        F.when(known, F.greatest(F.lit(0.05), F.least(F.lit(float(k)), d))).otherwise(0.5).alias(f"d{k}")
+        for k, d in enumerate(raw, 1)))
+
+
+def _suffix(gram: Column, order: int) -> Column:
+    return gram.bitwiseAND(F.lit((1 << BITS * order) - 1))
+
+
+def fit(counts: DataFrame) -> DataFrame:
+    """(language, half, gram, nats, uses) from (language, half, gram, n, uses).
+
+    ``n`` counts an n-gram in the texts that the model of a half learns from, and may be 0; ``nats`` is the surprise
+    of its last character there.  Shorter n-grams count the characters that they follow.  A model that learnt nothing
+    gives every character the same probability.
+    """
+    orders = {ORDER: counts}
+    for k in range(ORDER - 1, 0, -1):
+        orders[k] = land(orders[k + 1].groupBy("language", "half", _suffix(F.col("gram"), k).alias("gram"))
+                         .agg(F.count_if(F.col("n") > 0).alias("n")), f"ngrams-{k}")
+    shorter = None
+    for k in range(1, ORDER + 1):
+        context = Window.partitionBy("language", "half", F.shiftright("gram", BITS))
+        off = F.when(F.col("n") == 0, 0.0).when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
+        rows = (orders[k].join(_discounts(orders[k]), ["language", "half"]).withColumn("off", off)
+                .withColumn("total", F.sum("n").over(context)).withColumn("left", F.sum("off").over(context)))
+        if shorter is None:
+            rows = rows.withColumn("below", F.lit(1 / CLASSES))
         else:
-            shorter = keys & np.uint32((1 << BITS * (n - 1)) - 1)
-            below = np.exp(model.logs[-1][np.searchsorted(model.grams[-1], shorter)].astype(np.float64))
-        p = np.maximum(c - off, 0) / total[of] + gamma[of] * below
-        model.grams.append(keys)
-        model.logs.append(np.log(p).astype(np.float32))
-        model.contexts.append(contexts)
-        model.backoff.append(np.log(np.maximum(gamma, 1e-12)).astype(np.float32))
-    return model
+            rows = rows.withColumn("suffix", _suffix(F.col("gram"), k - 1)).join(shorter, ["language", "half", "suffix"])
+        p = F.when(F.col("total") > 0, (F.col("n") - F.col("off") + F.col("left") * F.col("below")) / F.col("total")).otherwise(F.col("below"))
+        if k == ORDER:
+            return rows.select("language", "half", "gram", (-F.log(p)).alias("nats"), "uses")
+        shorter = land(rows.select("language", "half", F.col("gram").alias("suffix"), p.alias("below")), f"probabilities-{k}")

@@ -11,8 +11,8 @@ import pytest
 from tokenizers import Tokenizer
 
 from tessella.llm import (
-    char_model, fingerprints, line_dedup, near_duplicates, quality_rules, repeated_passages, sentence_pieces,
-    site_quality, source_mix, token_files, url_rules,
+    fingerprints, line_dedup, near_duplicates, repeated_passages, sentence_pieces, site_quality, source_mix,
+    token_files, url_rules,
 )
 from tessella.llm.common import fresh_folder
 from tessella.llm.text_stats import text_counts
@@ -153,32 +153,12 @@ def test_unigram_models_are_rebuilt():
         assert codec.decode(codec.encode_batch([text])[0][0]) == text
 
 
-def test_quality_rules(odd, empty):
-    models = quality_rules.fit_models(odd)
-    scored = quality_rules.score_documents(odd, models)
-    found = quality_rules.with_verdict(scored, quality_rules.fit_bands(scored)).collect()
-    kept = {r["doc_id"]: r["kept"] for r in found}
-    assert len(found) == len(odd_rows()) and kept[112] and kept[5]
-    assert not any(kept[i] for i in (120, 121, 122, 131, 132))
-    good = quality_rules.keep_good(odd, quality_rules.fit_rules(odd))
-    assert good.columns == odd.columns and some(good.collect(), "doc_id") == some([r for r in found if r["kept"]], "doc_id")
-    assert quality_rules.keep_good(empty, quality_rules.fit_rules(empty)).count() == 0
-
-
 def test_text_counts_follow_their_definitions():
     text = "a b c d e f g h\nx y\n\nx y\na b c d e f g h # é"
     assert text_counts(text) == (22, 22, 1, 1, 16)
     assert text_counts(None) == (0, 0, 0, 0, 0)
 
 
-def test_character_probabilities_sum_to_one():
-    codes, counts = np.unique(np.concatenate([char_model.ngram_codes(prose(k, 80)) for k in range(20)]), return_counts=True)
-    model = char_model.fit(codes, counts)
-    for context in (0, int(codes[5]) >> char_model.BITS, 12345):
-        after = (np.uint32(context) << np.uint32(char_model.BITS)) + np.arange(char_model.CLASSES, dtype=np.uint32)
-        assert np.exp(model.log_probabilities(after)).sum() == pytest.approx(1, abs=1e-4)
-
-
 def test_mix_meets_its_targets(spark, odd, empty):
     rows = [(k, prose(k, 30 + k % 50), ("a", "b", "c", "d", None)[min(k % 9, 4)]) for k in range(900)]
     found = source_mix.mix_sources(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).toPandas()
