@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from tessella.llm.common import land, row_key, table
 from tessella.llm.line_dedup import dedupe_lines
 from tessella.llm.near_duplicates import near_duplicates
-from tessella.llm.quality_rules import fit_rules, keep_good
+from tessella.llm.quality_rules import keep_good
 from tessella.llm.sentence_pieces import encode_documents
 from tessella.llm.source_mix import mix_sources
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the base rules or the perplexity band of their language reject."""
-    return keep_good(docs, fit_rules(docs))
+    return keep_good(docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
