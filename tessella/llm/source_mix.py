@@ -7,7 +7,8 @@
 3. The schedule has one slot per block of the mix.  Slot ``t`` takes the source in whose part of the
    cumulative targets the golden-ratio point ``frac(t * phi)`` falls, so every stretch of the
    schedule holds the sources in nearly the target proportions.
-4. The k-th slot of a source takes its k-th block, starting again after the last.
+4. The k-th slot of a source takes its k-th block of words, running on from its end to its start.  The last slot is
+   cut at the target, and a source whose slots end before it gets one more, so each source takes its target exactly.
 
 A document takes part with as many words as the scheduled blocks cover of it, repeats counted.
 
@@ -85,22 +86,43 @@ def _running(df: DataFrame, group: str, part: str, order: list[str], value: Colu
             .drop("__value", "__in", "__base"))
 
 
-def schedule(targets: DataFrame, total_words: int, block_words: int = BLOCK_WORDS,
-             max_passes: int = MAX_PASSES) -> DataFrame:
-    """(place, block, times): how often the mix takes each block of each source that it takes at all."""
+def schedule(targets: DataFrame, total_words: int, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """(place, block, from, to, times): how often the mix takes each stretch of words of each source's blocks.
+
+    A source repeats endlessly, and each of its slots takes the next ``block_words`` words, across its end where need
+    be.  The slot that reaches the source's target is cut there; a closing slot takes what is left when its slots end before.
+    """
     spark = targets.sparkSession
     slots = spark.range(-(-total_words // block_words)).withColumn(
         "point", F.col("id") * F.lit(GOLDEN) - F.floor(F.col("id") * F.lit(GOLDEN)))
     # sources and slots meet in the cells of a grid; then every slot falls into exactly one source's part
     cell = F.floor(F.col("point") * GRID)
     cells = F.sequence(F.floor(F.col("low") * GRID), F.floor(F.col("high") * GRID))
-    parts = targets.where("low < high").select("place", "source_size", "low", "high", F.explode(cells).alias("cell"))
-    drawn = slots.withColumn("cell", cell).join(parts, "cell").where("point >= low and point < high")
-    ranked = _running(drawn.select("id", "place", "source_size", F.floor(F.col("id") / RANGE_SLOTS).alias("part")),
-                      "place", "part", ["id"], F.lit(1), "rank")
-    blocks = F.ceil(F.col("source_size") / block_words)
-    return (ranked.where(F.col("rank") < blocks * max_passes)
-            .groupBy("place", (F.col("rank") % blocks).alias("block")).agg(F.count(F.lit(1)).alias("times")))
+    wanted = targets.where("low < high").select("place", "source_size", F.round("target").cast("bigint").alias("goal"), "low", "high")
+    drawn = (slots.withColumn("cell", cell).join(wanted.withColumn("cell", F.explode(cells)), "cell")
+             .where("point >= low and point < high"))
+    ranked = land(_running(drawn.select("id", "place", F.floor(F.col("id") / RANGE_SLOTS).alias("part")),
+                           "place", "part", ["id"], F.lit(1), "rank").select("place", "rank"), "slots")
+    ends = ranked.groupBy("place").agg(F.count(F.lit(1)).alias("rank"))
+    goals = wanted.select("place", "source_size", "goal")
+    closing = goals.join(ends, "place", "left").select(
+        *goals.columns, (F.coalesce("rank", F.lit(0)) * block_words).alias("at"), F.col("goal").alias("end"))
+    taken = ranked.join(goals, "place").select(
+        *goals.columns, (F.col("rank") * block_words).alias("at"),
+        F.least("goal", (F.col("rank") + 1) * block_words).alias("end")).unionByName(closing).where("at < end")
+    size, turn = F.col("source_size"), F.col("turn")
+    once = (taken.withColumn("turn", F.explode(F.sequence(F.floor(F.col("at") / size), F.floor((F.col("end") - 1) / size))))
+            .select("place", (F.greatest("at", turn * size) - turn * size).alias("from"),
+                    (F.least("end", (turn + 1) * size) - turn * size).alias("to")))
+    return _by_block(once, "from", "to", block_words).groupBy("place", "block", "from", "to").agg(F.count(F.lit(1)).alias("times"))
+
+
+def _by_block(stretches: DataFrame, start: str, end: str, block_words: int) -> DataFrame:
+    """Cut stretches of words at the edges of blocks and add ``block``."""
+    blocks = F.sequence(F.floor(F.col(start) / block_words), F.floor((F.col(end) - 1) / block_words))
+    return (stretches.withColumn("block", F.explode(blocks))
+            .withColumn(start, F.greatest(start, F.col("block") * block_words))
+            .withColumn(end, F.least(end, (F.col("block") + 1) * block_words)))
 
 
 def mix_sources(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
@@ -119,13 +141,10 @@ def mix_sources(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
     shuffled = named.withColumn("draw", F.xxhash64(F.lit(seed), "row"))
     placed = land(_running(shuffled.withColumn("part", F.pmod("draw", F.lit(RANGES))), "place", "part",
                            ["draw"], F.col("size"), "start"), "placed")
-    first = F.floor(F.col("start") / block_words)
-    last = F.floor((F.col("start") + F.greatest(F.col("size"), F.lit(1)) - 1) / block_words)
-    pieces = placed.where("size > 0").withColumn("block", F.explode(F.sequence(first, last)))
-    covered = (F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words)
-               - F.greatest(F.col("start"), F.col("block") * block_words))
-    starts = (F.col("block") == first).cast("int")
-    taken = (pieces.join(schedule(targets, total, block_words), ["place", "block"])
+    words = placed.where("size > 0").select("place", "start", F.col("start").alias("first"), (F.col("start") + F.col("size")).alias("last"))
+    covered = F.greatest(F.lit(0), F.least("last", "to") - F.greatest("first", "from"))
+    starts = F.col("start").between(F.col("from"), F.col("to") - 1).cast("int")
+    taken = (_by_block(words, "first", "last", block_words).join(schedule(targets, total, block_words), ["place", "block"])
              .groupBy("place", "start").agg(F.sum(covered * F.col("times")).alias("taken"),
                                             F.sum(starts * F.col("times")).alias("passes")))
     zero = F.lit(0).cast("bigint")

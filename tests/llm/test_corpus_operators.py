@@ -111,7 +111,6 @@ def test_lines_with_other_digits_or_few_letters_stay(spark):
 def test_token_files_hold_what_the_tokenizer_gives(spark, odd, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     start, want = 0, []
     for i, t, *_ in sorted(odd_rows(), key=lambda r: (r[0] is not None, r[0] or 0, r[1] or "")):
         ids = [*tokenizer.encode(t or "", add_special_tokens=False).ids, 2]
@@ -123,7 +122,8 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, odd, empty):
         assert sorted(map(tuple, found), key=lambda r: r[1]) == expected
 
 
-@pytest.mark.parametrize("text", ["", " ", "a ", " a", "a  b", "a \n b", "a\n \nb", "don't 12 x²", "“a” – b", "日本 x 🙂", "\x1c a"])
+@pytest.mark.parametrize("text", ["", " ", "a ", " a", "a  b", "a \n b", "a\n \nb", "don't 12 x²", "“a” – b", "日本 x 🙂", "\x1c a",
+                                  "a <|endoftext|> b", "<|endoftext|>日本"])
 def test_words_encode_like_whole_texts(text):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     encoder = token_files.ByteBpeEncoder(path)
@@ -171,6 +171,14 @@ def test_mix_meets_its_targets(spark, odd, empty):
     assert source_mix.mix_sources(empty).count() == 0
 
 
+def test_small_sources_meet_their_targets(spark):
+    sizes = {"a": 5, "b": 10, "c": 40, "d": 170, "e": 3000}
+    rows = [(k, prose(k, min(17, n - at)), name) for name, n in sizes.items() for k, at in enumerate(range(0, n, 17))]
+    found = source_mix.mix_sources(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).toPandas()
+    by = found.groupby("source").agg(target=("target", "first"), taken=("taken", "sum"))
+    assert (abs(by["taken"] - by["target"]) <= 0.5).all() and (found["taken"] <= 3 * found["size"]).all()
+
+
 def test_url_rules(spark):
     urls = ["http://A.Example.NET/en/1?q", "https://example.net/enx", "http://x.example.com/de/", "http://badnet/", "ftp://a.net#/",
             "http://a.org/fr/x", "a.net/", None, "x://y://z.net/", "http://a.net/\n", "http://a.net/"]
