@@ -56,12 +56,14 @@ class ByteBpeEncoder:
 
     Latin texts are split as the tokenizer splits them, and each word goes to its BPE model.  Texts
     with other scripts are cut before single spaces, which the tokenizer never joins to what
-    precedes them, and their pieces go through the whole tokenizer.
+    precedes them, and their pieces go through the whole tokenizer.  So do whole texts that hold the string of an
+    added token, such as an end-of-text mark: it becomes that token's one id.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self._added = re.compile("|".join(added) or "(?!)")
         wide = self.tokenizer.get_vocab_size() > 1 << 16
         self.dtype, self._code = np.dtype("<u4" if wide else "<u2"), "I" if wide else "H"
         self._model = self.tokenizer.model
@@ -86,6 +88,8 @@ class ByteBpeEncoder:
         """The ids of a whole text; a null text has none."""
         if not text:
             found = b""
+        elif self._added.search(text):
+            found = self._pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
         elif _LATIN.fullmatch(text) or _OPEN_SPACE.search(text):
             found = self._encode_piece(text)
         else:
