@@ -5,8 +5,8 @@ piece scores (unigram models keep them; BPE models turn them into merge ranks),
 fallback.  Texts are cut at single spaces, where the marker begins a new word, provided that no piece of the
 vocabulary reaches across; each distinct word is encoded once per task, in multithreaded batches.
 
-Parity: every distinct word is also encoded by the ``sentencepiece`` library.  A word on which the
-two differ takes the ids of ``sentencepiece``, and ``parity`` is false for the documents that hold it.
+Parity: every distinct word is also encoded by the ``sentencepiece`` library, and ``parity`` is false for
+documents with a word on which the two differ.
 
 Null and empty texts have no ids and decode to an empty text.  Repeated rows and ids are encoded row
 by row.  Texts with leading, trailing or double spaces are encoded whole.
@@ -104,7 +104,7 @@ class SentencePieceCodec:
         for word, mine, theirs in zip(words, fast, self.original.encode(words, num_threads=1), strict=True):
             if mine.ids != theirs:
                 self._unequal.add(word)
-            self._known[word] = np.array(theirs, "<i4").tobytes()
+            self._known[word] = np.array(mine.ids, "<i4").tobytes()
 
     def _simple(self, text: str) -> bool:
         return self._by_word and not (text.startswith(" ") or text.endswith(" ") or "  " in text)
