@@ -10,8 +10,8 @@ Every language has a model and a band of its own, and documents without a langua
 models count all documents.  The corpus is cut into halves by a hash of the text, and each half is
 scored by what the other taught, so no document vouches for itself or for its exact copies.
 
-The n-grams that make up at least one in two million characters, at most two million of them, go to
-every task as sorted arrays.  Documents meet the probabilities of all others in a join.
+The most frequent n-grams, at most two million, go to every task as sorted arrays.  Documents meet the
+probabilities of all others in a join.
 
 Null and empty texts have no words and fail the base rules.  Repeated rows and repeated ids are
 judged row by row.  A very long text is one row of n-grams, about as large as the text.  An empty table gives
@@ -30,13 +30,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import char_model
-from .common import land, map_batches, row_key, table
+from .common import discard, land, map_batches, row_key, table
 from .text_stats import text_counts
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
-#: share of all characters from which an n-gram counts as common; at most 1 / COMMON of them can
-COMMON = 5e-7
+#: n-grams that go to every task, 16 bytes each
+COMMON = 2_000_000
 #: widths of the perplexity band below and above the median, in standard deviations
 LOWER_WIDTH, UPPER_WIDTH = 4.0, 4.0
 #: documents' worth of trust in the spread that languages have on average, for languages with few
@@ -96,13 +96,22 @@ def count_ngrams(documents: DataFrame, text: str = "text", lang: str = "lang") -
 def fit_models(documents: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
     """(language, half, gram, nats, uses): the surprise of every n-gram in the documents of each half."""
     counts = land(count_ngrams(documents, text, lang), "ngrams")
-    return land(char_model.fit(counts).where("uses > 0"), "surprises")
+    models = land(char_model.fit(counts).where("uses > 0"), "surprises")
+    discard(counts)
+    return models
 
 
 def common_ngrams(models: DataFrame) -> Any:
     """The common n-grams of each (language, half), broadcast as sorted arrays of n-grams and their surprises."""
-    total = models.agg(F.sum("uses")).first()[0] or 0
-    rows = models.where(F.col("uses") >= COMMON * total).select("language", "half", "gram", "nats").toArrow()
+    # at most 16 levels for every doubling of the uses
+    level = F.floor(F.log2("uses") * 16)
+    least, room = None, COMMON
+    for row in models.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        room -= row["count"]
+        if room < 0:
+            break
+        least = row["level"]
+    rows = models.where(level >= F.lit(least)).select("language", "half", "gram", "nats").toArrow()
     grams, nats = rows["gram"].to_numpy(), rows["nats"].to_numpy()
     keys = rows.select(["language", "half"]).group_by(["language", "half"]).aggregate([])
     names, halves = rows["language"].combine_chunks().dictionary_encode(), rows["half"].to_numpy()

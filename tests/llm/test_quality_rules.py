@@ -43,7 +43,7 @@ class PlainModel:
         return (counts[gram] - off[min(counts[gram], 3)] + left * below) / sum(after)
 
 
-@pytest.mark.parametrize("common", [5e-7, 0.004, 2.0])
+@pytest.mark.parametrize("common", [2_000_000, 400, 0])
 def test_surprises_follow_the_definition(spark, monkeypatch, common):
     monkeypatch.setattr(quality_rules, "COMMON", common)  # all, some or none of the n-grams are common
     texts = [prose(k, 25) for k in range(10)] + [prose(3, 25), "héé 日本語 🙂 " * 10 + prose(4, 20)]
