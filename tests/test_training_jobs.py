@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from support import sf_dir
+from tessella.functions import learner as L
 from tessella.operators import scoring as SC
 from tessella.operators import training as TR
 from tessella.plans import modeling as MP
@@ -92,3 +93,29 @@ def test_centralized_history_has_fixed_n(spark, tmp_path):
     more = MP.fit_centralized(train, test, w, str(tmp_path / "fit"), epochs=3).orderBy("epoch").collect()
     assert [r["epoch"] for r in more] == [1, 2, 3]
     assert more[:2] == hist
+
+
+def test_additive_steps_share_weights_and_are_written_in_spans(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(MP, "STEPS_PER_SPAN", 4)
+    draw = np.random.default_rng(3)
+    first = L.Model([L.Layer("dense", draw.normal(size=(4, 3)).astype(np.float32).astype(float), np.zeros(3), True)],
+                    {"dense/kernel": [4, 3], "dense/bias": [3]}, {"dense/kernel": 0, "dense/bias": 1})
+    of_shard = {0: 23, 1: 9, 2: 2}  # the last is not larger than a batch
+    data = {s: (draw.normal(size=(n, 4)), draw.integers(0, 3, n)) for s, n in of_shard.items()}
+    train = spark.createDataFrame([(s, k, x.tolist(), int(c)) for s, (h, y) in data.items() for k, (x, c) in enumerate(zip(h, y))],
+                                  "shard int, k bigint, features array<double>, label int")
+    final = MP.fit_additive_batches(train, spark.createDataFrame(list(of_shard.items()), "shard int, size bigint"),
+                                    TR.model_table(spark, first), str(tmp_path), TR.LocalTraining(2, lr=0.01))
+    shared, optimizers = L.head_params(first), {0: L.Adam(0.01), 1: L.Adam(0.01)}
+    for step in range(12):
+        deltas = []
+        for shard, optimizer in optimizers.items():
+            h, y = (column[2 * step:2 * step + 2] for column in data[shard])
+            if len(y):
+                params = [p.copy() for p in shared]
+                L.batch_step(params, optimizer, h, y)
+                deltas.append([a - b for a, b in zip(shared, params)])
+        shared = [p - sum(own) for p, *own in zip(shared, *deltas)]
+    got = L.head_params(L.model_from_rows([r.asDict() for r in final.collect()]))
+    assert all(np.allclose(a, b, atol=1e-5) for a, b in zip(got, shared, strict=True))
+    assert len(list((tmp_path / "steps").iterdir())) == 3
