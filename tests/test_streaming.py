@@ -5,8 +5,9 @@ import os
 import time
 
 from tessella.operators import fetches as FX
-from tessella.sources.tables import FETCH_LOG_SCHEMA
+from tessella.sources.tables import FETCH_LOG_SCHEMA, INDEX_SCHEMA
 from tessella.streaming import fetch_log as SF
+from tessella.streaming import index as SI
 from tessella.streaming import updates as SU
 
 T0 = dt.datetime(2026, 2, 2, 0, 0, 0)
@@ -87,3 +88,20 @@ def test_round_merge_prefers_the_lowest_attempt_even_when_it_arrives_last(spark,
     merged = SU.stream_round_merge(spark, str(landing), str(tmp_path / "out"), str(tmp_path / "ckpt")).collect()
     assert len(merged) == 1
     assert merged[0]["n_shards"] == 2 and merged[0]["values"] == [0.5, 1.0]
+
+
+def test_a_class_has_one_file_however_many_index_files_landed(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    for n in range(3):
+        # made-up index rows for the test; the first pair is listed again in every file
+        rows = spark.createDataFrame([("first", f"https://img.example/{9 - n}", 7), (f"own-{n}", None, 7)],
+                                     "id string, url string, landmark_id bigint")
+        rows.select(INDEX_SCHEMA.names).coalesce(1).write.mode("append").parquet(landing)
+
+    def ingest():
+        return sorted(map(tuple, SI.stream_index_ingest(spark, landing, str(tmp_path / "out"), str(tmp_path / "state")).collect()))
+
+    want = [(7, "first", "https://img.example/7"), (7, "own-0", None), (7, "own-1", None), (7, "own-2", None)]
+    assert ingest() == want
+    assert len(list((tmp_path / "out" / "index").rglob("landmark_id=7/*.parquet"))) == 1
+    assert ingest() == want
