@@ -371,15 +371,17 @@ def centralized_training_job(spark: SparkSession, data_dir: str, epochs: int = 5
 def sharding_study_job(spark: SparkSession, data_dir: str, rounds: int = 20) -> DataFrame:
     """Held-out accuracy of synchronous training under label and shuffled-even sharding, four merges each."""
     out = work_path(spark, "sharding_study", run_key(spark, data_dir, rounds))
-    rows = []
-    for sharding in ("label", "even"):
-        train, test, sizes, w = prepare_training(spark, data_dir, f"{out}/data/{sharding}", sharding)
-        for weighting, weightages in WEIGHTINGS.items():
-            hist = fit_sync(train, test, sizes, w, f"{out}/fit/{sharding}/{weighting}", rounds,
-                            weightages=weightages)
-            last = hist.filter(F.col("round") == rounds).collect()[0]
-            rows.append((sharding, weighting, int(last["n"]), int(last["trained_shards"]),
-                         last["loss"], last["accuracy"]))
+    data = {s: prepare_training(spark, data_dir, f"{out}/data/{s}", s) for s in ("label", "even")}
+
+    def study(case: tuple[str, str]) -> tuple:
+        sharding, weighting = case
+        hist = fit_sync(*data[sharding], f"{out}/fit/{sharding}/{weighting}", rounds, weightages=WEIGHTINGS[weighting])
+        last = hist.filter(F.col("round") == rounds).collect()[0]
+        return (sharding, weighting, int(last["n"]), int(last["trained_shards"]), last["loss"], last["accuracy"])
+
+    # a fit keeps one core per shard busy, and none between its rounds; the fits do not depend on each other
+    with ThreadPoolExecutor(max_workers=len(WEIGHTINGS)) as fits:
+        rows = list(fits.map(study, [(s, w) for s in data for w in WEIGHTINGS]))
     schema = ("sharding string, weighting string, n bigint, trained_shards int, final_loss double, "
               "final_accuracy double")
     return spark.createDataFrame(rows, schema)

@@ -1,6 +1,7 @@
 """Training jobs on the tables: the rules each must obey (sizes, frozen tensors, finiteness, failure)."""
 
 import math
+import threading
 
 import numpy as np
 import pytest
@@ -119,3 +120,16 @@ def test_additive_steps_share_weights_and_are_written_in_spans(spark, tmp_path,
     got = L.head_params(L.model_from_rows([r.asDict() for r in final.collect()]))
     assert all(np.allclose(a, b, atol=1e-5) for a, b in zip(got, shared, strict=True))
     assert len(list((tmp_path / "steps").iterdir())) == 3
+
+
+def test_fits_of_the_study_run_side_by_side(spark, monkeypatch):
+    meeting = threading.Barrier(len(MP.WEIGHTINGS), timeout=60)
+
+    def fit(*_, weightages):
+        meeting.wait()
+        return spark.createDataFrame([(20, 5, 1.5, 0.5, 8)], "round int, n bigint, loss double, accuracy double, trained_shards int")
+
+    monkeypatch.setattr(MP, "prepare_training", lambda *_: (None,) * 4)
+    monkeypatch.setattr(MP, "fit_sync", fit)
+    rows = MP.sharding_study_job(spark, sf_dir("sf0.01")).collect()
+    assert {(r["sharding"], r["weighting"]) for r in rows} == {(s, w) for s in ("label", "even") for w in MP.WEIGHTINGS}
