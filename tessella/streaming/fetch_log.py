@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from ..functions.columns import clean_url, is_image_type, is_ok, status_norm, url_host, utc_date
 from ..operators import curation as C
+from ..sources.sinks import write_table
 from ..sources.tables import FETCH_LOG_SCHEMA
 from .common import file_stream, latest_versions, run_to_end, write_version
 
@@ -85,10 +86,13 @@ def stream_class_fill(spark: SparkSession, source: str, index: DataFrame, out: s
     Each micro-batch upserts the outcomes of the images it touched, then recomputes
     the counts of only the classes those images belong to.
     """
-    clean = C.clean_index(index).select("landmark_id", "id")
+    clean = write_table(C.clean_index(index).select("landmark_id", "id"), f"{out}/index")
     images = f"{out}/images"
     classes = f"{out}/classes"
-    state = image_state(file_stream(spark, source, FETCH_LOG_SCHEMA)).select("image_id", "usable")
+    # repeated deliveries cannot change the latest attempt, so the attempts need not be kept
+    state = (file_stream(spark, source, FETCH_LOG_SCHEMA).groupBy("image_id")
+             .agg(F.max(F.struct("attempted_at", "attempt_id", "status", "content_type")).alias("last"))
+             .select("image_id", (is_ok("last.status") & is_image_type("last.content_type")).alias("usable")))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         write_version(batch, images, batch_id)

@@ -4,8 +4,12 @@ import datetime as dt
 import os
 import time
 
+from pyspark.sql import functions as F
+
+from support import sf_dir
 from tessella.operators import fetches as FX
-from tessella.sources.tables import FETCH_LOG_SCHEMA, INDEX_SCHEMA
+from tessella.operators.curation import clean_index
+from tessella.sources.tables import FETCH_LOG_SCHEMA, INDEX_SCHEMA, read_table
 from tessella.streaming import fetch_log as SF
 from tessella.streaming import index as SI
 from tessella.streaming import updates as SU
@@ -105,3 +109,13 @@ def test_a_class_has_one_file_however_many_index_files_landed(spark, tmp_path):
     assert ingest() == want
     assert len(list((tmp_path / "out" / "index").rglob("landmark_id=7/*.parquet"))) == 1
     assert ingest() == want
+
+
+def test_class_fill_cleans_the_index_once(spark, tmp_path):
+    log = read_table(spark, sf_dir("sf0.001"), "fetch_log").limit(50)
+    log.coalesce(1).write.parquet(f"{tmp_path}/landed")
+    index = read_table(spark, sf_dir("sf0.001"), "image_index")
+    fill = SF.stream_class_fill(spark, f"{tmp_path}/landed", index, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    assert fill.agg(F.sum("attempted")).first()[0] > 0
+    kept = spark.read.parquet(f"{tmp_path}/out/index")
+    assert kept.count() == clean_index(index).count()
