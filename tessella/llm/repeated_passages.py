@@ -8,12 +8,13 @@ its digits so far:
    ``window`` bytes, the one with the least hash, and its distance.  Equal windows have equal anchors, and
    neighbouring suffixes mostly share one, so one row per anchor (one for every 70 bytes or so) stands
    for all suffixes that it begins.  Anchors that occur once in the corpus are done.
-2. Occurrences whose whole surroundings are equal form one class.  All suffixes of a class with two
-   or more members are repeated.  Where an anchor occurs in several classes, one member of each sends its
+2. The surroundings of an occurrence are the bytes of all suffixes that it stands for.  Occurrences with equal
+   surroundings form one class.  All suffixes of a class with two or more members are repeated.  Where an anchor occurs in several classes, one member of each sends its
    surroundings, and their suffixes are sorted by further digits of ``DIGIT`` bytes, up to ``window``.
 3. An anchor with more than ``STEP_ROWS`` classes, such as a sentence that a large part of the corpus shares, is spread
-   over all tasks: its suffixes are counted by the hash of what ``NEAR`` neighbouring ones have in common, then
-   those seen twice by the hash of the whole window.
+   over all tasks.  Its classes are cut into pieces of neighbouring suffixes, ``PIECES`` long in turn.  Equal pieces are
+   repeated throughout, and only one of them is cut further, if other pieces hold the bytes that all its suffixes have
+   in common.  So a class mostly goes on with the one piece in which a repeated passage ends.
 
 Since a class counts once, thousands of copies of a text cost no more than two.  Windows overlap when they share
 an anchor, so what an occurrence removes is one span.
@@ -26,6 +27,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +42,8 @@ GRAM = 64
 DIGIT = 50
 #: surroundings that one step of a task sorts together; anchors with more are spread over tasks
 STEP_ROWS = 4_000
-#: neighbouring suffixes that the first count of a spread anchor takes together
-NEAR = 35
+#: neighbouring suffixes in a piece of a spread anchor's surroundings; each length divides the one before
+PIECES = (35, 7, 1)
 
 
 def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
@@ -54,7 +56,10 @@ def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
 
 
 def anchors(text: bytes, window: int = WINDOW) -> tuple[np.ndarray, ...]:
-    """(position, bytes before, bytes after, anchor hash, surroundings hash) of the anchors of all windows."""
+    """(position, bytes before, bytes after, anchor hash, surroundings hash) of the anchors of all windows.
+
+    The bytes before and after are those of the windows that the anchor stands for.
+    """
     n, reach = len(text), window - GRAM
     if n < window:
         return tuple(np.zeros(0, np.int64) for _ in range(5))
@@ -63,9 +68,11 @@ def anchors(text: bytes, window: int = WINDOW) -> tuple[np.ndarray, ...]:
     grams = sums.of(at, at + GRAM)
     ranked = (grams & np.uint64(0xFFFFFFFF00000000)) | at.astype(np.uint64)
     chosen = (_sliding_min(ranked, reach + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    at = chosen[np.concatenate([[True], chosen[1:] != chosen[:-1]])]
-    before, after = np.minimum(at, reach), np.minimum(n - at - GRAM, reach)
-    around = sums.of(at - before, at + GRAM + after) + (before * (reach + 1) + after).astype(np.uint64)
+    first = np.flatnonzero(np.concatenate([[True], chosen[1:] != chosen[:-1]]))
+    end = np.append(first[1:], len(chosen)) - 1 + window
+    at = chosen[first]
+    before, after = at - first, end - at - GRAM
+    around = sums.of(first, end) + (before * (reach + 1) + after).astype(np.uint64)
     return at, before, after, grams[at].view(np.int64), mix(around).view(np.int64)
 
 
@@ -122,17 +129,16 @@ def _anchor_table(rows: DataFrame, window: int) -> DataFrame:
     return map_batches(rows, find, "row bigint, at int, before smallint, after smallint, key bigint, around bigint")
 
 
-def _surroundings(rows: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
+def _surroundings(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The bytes around the wanted anchors: (key, around, before, after, spread, bytes)."""
-    reach = window - GRAM
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, lists = batch.column(0).cast(pa.binary()).to_pylist(), batch.column(1)
             flat, sizes = lists.flatten(), np.diff(lists.offsets.to_numpy())
-            at = flat.field("at").to_numpy().tolist()
+            at, before, after = (flat.field(k).to_numpy().tolist() for k in ("at", "before", "after"))
             of = np.repeat(np.arange(len(texts)), sizes).tolist()
-            parts = [texts[i][max(0, p - reach):p + window] for i, p in zip(of, at, strict=True)]
+            parts = [texts[i][p - b:p + GRAM + a] for i, p, b, a in zip(of, at, before, after, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [*(flat.field(k) for k in ("key", "around", "before", "after", "spread")), pa.array(parts, pa.binary())],
                 ["key", "around", "before", "after", "spread", "bytes"])
@@ -175,8 +181,9 @@ def _compare(surroundings: DataFrame, window: int) -> DataFrame:
 
 
 def _common_parts(surroundings: DataFrame, window: int, near: int) -> DataFrame:
-    """(key, around, least, most, part): for every ``near`` neighbouring suffixes, the hash of the bytes all of them hold.
+    """(key, around, least, most, part, whole): the pieces of ``near`` neighbouring suffixes.
 
+    ``part`` is the hash of the bytes that all suffixes of a full piece hold, ``whole`` of those that any of this one holds.
     Only suffixes from ``least`` to ``most`` bytes before the anchor count.
     """
     reach = window - GRAM
@@ -194,39 +201,46 @@ def _common_parts(surroundings: DataFrame, window: int, near: int) -> DataFrame:
             row, of = np.nonzero(low <= high)
             part = mix(mix(key.view(np.uint64))[row] + first[of].astype(np.uint64))
             part ^= sums.of(reach - first[of], reach + window - last[of], row)
+            low, high = low[row, of], high[row, of]
+            whole = mix(part + (low * (reach + 1) + high).astype(np.uint64)) ^ sums.of(reach - high, reach + window - low, row)
             yield pa.RecordBatch.from_pydict({
-                "key": key[row], "around": around[row], "least": low[row, of].astype(np.int32),
-                "most": high[row, of].astype(np.int32), "part": part.view(np.int64)})
+                "key": key[row], "around": around[row], "least": low.astype(np.int32), "most": high.astype(np.int32),
+                "part": part.view(np.int64), "whole": mix(whole).view(np.int64)})
 
     return map_batches(surroundings.select("key", "around", "before", "after", "least", "most", "bytes"), emit,
-                       "key bigint, around bigint, least int, most int, part bigint")
+                       "key bigint, around bigint, least int, most int, part bigint, whole bigint")
 
 
 def _compare_spread(surroundings: DataFrame, window: int) -> DataFrame:
     """What ``_compare`` finds, for anchors with any number of surroundings."""
+    # equal rows of the corpus send equal surroundings; one of them is enough
+    surroundings = land(surroundings.dropDuplicates(["key", "around"]), "spread")
     left = surroundings.withColumn("least", F.lit(0)).withColumn("most", F.lit(window - GRAM))
-    for near in (NEAR, 1):
-        parts = land(_common_parts(left, window, near), "parts")
-        # equal rows of the corpus send equal surroundings, which do not count as two
-        shared = (parts.groupBy("part").agg(F.min("around").alias("a"), F.max("around").alias("b"))
-                  .where("a <> b").select("part"))
-        found = land(parts.join(shared, "part", "left_semi").groupBy("key", "around")
-                     .agg(F.min("least").alias("least"), F.max("most").alias("most")), "shared-parts")
-        discard(parts)
-        left = surroundings.join(found, ["key", "around"])
+    repeated, landed = [], [surroundings]
+    for near in PIECES:
+        pieces = land(_common_parts(left, window, near), "pieces")
+        kinds = land(pieces.groupBy("part", "whole").agg(F.count(F.lit(1)).alias("n"), F.min("around").alias("around")), "kinds")
+        landed += [pieces, kinds]
+        repeated.append(pieces.join(kinds.where("n > 1").select("whole"), "whole", "left_semi"))
+        # one piece of each kind goes on where another kind has the same part
+        several = kinds.groupBy("part").count().where("count > 1")
+        further = pieces.join(kinds.join(several, "part", "left_semi").select("whole", "around"), ["whole", "around"], "left_semi")
+        left = surroundings.join(further.select("key", "around", "least", "most"), ["key", "around"])
+    found = land(reduce(DataFrame.union, repeated).groupBy("key", "around")
+                 .agg(F.min("least").alias("least"), F.max("most").alias("most")), "shared-parts")
+    discard(*landed)
     return found
 
 
 def repeated_spans(rows: DataFrame, window: int = WINDOW) -> DataFrame:
     """(row, spans): the parts of each text of (row, text) that lie in repeated windows, maybe overlapping."""
-    reach = window - GRAM
     found = land(_anchor_table(rows, window), "anchors")
     classes = (found.groupBy("key", "around")
                .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "at", "before", "after")).alias("one"))
                .withColumn("classes", F.count(F.lit(1)).over(Window.partitionBy("key"))))
     open_classes = land(classes.where("n > 1 or classes > 1").select("key", "around", "n", "classes", "one.*"), "classes")
     spread = F.col("classes") > STEP_ROWS
-    around = land(_surroundings(rows, open_classes.where("classes > 1").withColumn("spread", spread), window), "surroundings")
+    around = land(_surroundings(rows, open_classes.where("classes > 1").withColumn("spread", spread)), "surroundings")
     compared = land(_compare(around.where("not spread").drop("spread"), window), "compared")
     if not open_classes.where(spread).isEmpty():
         compared = compared.union(_compare_spread(around.where("spread").drop("spread"), window))

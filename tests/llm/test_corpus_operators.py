@@ -282,6 +282,28 @@ def test_repeated_passages_equal_all_windows(odd, empty):
     assert repeated_passages.remove_repeats(empty).count() == 0
 
 
+def test_edges_of_a_common_passage_send_few_rows_each(spark, monkeypatch):
+    surroundings, pieces = [], []
+    compare, cut = repeated_passages._compare_spread, repeated_passages._common_parts
+
+    def watched_compare(rows, window):
+        surroundings.append(rows.count())
+        return compare(rows, window)
+
+    def watched_cut(*given):
+        pieces.append(cut(*given).count())
+        return cut(*given)
+
+    monkeypatch.setattr(repeated_passages, "_compare_spread", watched_compare)
+    monkeypatch.setattr(repeated_passages, "_common_parts", watched_cut)
+    monkeypatch.setattr(repeated_passages, "STEP_ROWS", 20)
+    passage = prose(8, 60)
+    rows = [(k, f"{prose(500 + k, 40)} {passage} {prose(900 + k, 40)}") for k in range(120)]
+    found = repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert some(found, *REPEATS) == without_repeats(rows)
+    assert 0 < sum(pieces) < 16 * sum(surroundings), (pieces, surroundings)
+
+
 def test_no_task_compares_all_surroundings_of_a_common_passage(spark, odd, monkeypatch):
     most, compare = [], repeated_passages._compare
 
